@@ -315,3 +315,10 @@ def special_product(cpa: DataFrame, product_name: str) -> DataFrame:
     """Hospital sales rows of one product, matched exactly (no case folding, trimming or
     Unicode normalisation)."""
     return cpa.where(F.col("product") == F.lit(product_name))
+
+
+def special_products(cpa: DataFrame, names: DataFrame) -> DataFrame:
+    """Hospital sales rows of every product listed in ``names`` (one column ``product``),
+    matched exactly; a distributed semi join, so the list may be long."""
+    wanted = names.select("product").where(F.col("product").isNotNull()).distinct()
+    return cpa.join(wanted, "product", "left_semi").select(*cpa.columns)

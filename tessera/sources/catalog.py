@@ -127,3 +127,18 @@ def snapshot_tables(sources: Mapping[str, DataFrame], target: TableFolder, as_of
     if counts is None:
         return spark.createDataFrame([], "table_name string, rows bigint")
     return counts
+
+
+def load_csv_strict(spark: SparkSession, path: str, schema: StructType, target: TableFolder, name: str,
+                    dialect=None) -> DataFrame:
+    """Loads CSV files with a declared schema into ``target/name``, all or nothing.
+
+    Every line is parsed once in a validation pass (a no-op sink, so nothing is stored)
+    before the table is touched; a malformed line fails the load and the table keeps its
+    earlier contents.
+    """
+    from tessera.sources.files import DEFAULT_DIALECT, read_csv_strict
+
+    df = read_csv_strict(spark, path, schema, dialect or DEFAULT_DIALECT)
+    df.write.format("noop").mode("overwrite").save()
+    return target.replace(name, df)

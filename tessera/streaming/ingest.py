@@ -22,29 +22,39 @@ from tessera.sources.files import DEFAULT_DIALECT, TIMESTAMP_FORMAT, CsvDialect
 PROVENANCE = ("processing_time", "source_file")
 
 
-def stream_csv(spark: SparkSession, path: str, schema: StructType, dialect: CsvDialect = DEFAULT_DIALECT) -> DataFrame:
+def _file_reader(spark: SparkSession, schema: StructType, max_files: int | None, recursive: bool = True):
+    reader = spark.readStream.schema(schema)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return reader
+
+
+def stream_csv(spark: SparkSession, path: str, schema: StructType, dialect: CsvDialect = DEFAULT_DIALECT,
+               max_files: int | None = None) -> DataFrame:
     """New CSV files below ``path`` as a stream with a fixed schema (text columns by
-    default: the payload is kept exactly as written)."""
-    return (spark.readStream.schema(schema).options(**dialect.read_options())
-            .option("recursiveFileLookup", "true").csv(path))
+    default: the payload is kept exactly as written). ``max_files`` caps the files of one
+    micro-batch; all files are still read, over more batches."""
+    return _file_reader(spark, schema, max_files).options(**dialect.read_options()).csv(path)
 
 
-def stream_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def stream_json(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """New line-delimited JSON files below ``path`` as a stream."""
-    return (spark.readStream.schema(schema).option("timestampNTZFormat", TIMESTAMP_FORMAT)
-            .option("recursiveFileLookup", "true").json(path))
+    return _file_reader(spark, schema, max_files).option("timestampNTZFormat", TIMESTAMP_FORMAT).json(path)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """New Parquet files below ``path`` as a stream."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    return _file_reader(spark, schema, max_files).parquet(path)
 
 
-def stream_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Appends of an upstream streaming sink (a Parquet folder with a commit log) as a
-    stream; the next layer reads exactly the committed files, each once."""
+def stream_table(spark: SparkSession, path: str, schema: StructType | None = None,
+                 max_files: int | None = None) -> DataFrame:
+    """Appends to an upstream table folder as a stream; the next layer reads each new
+    file once (for a streaming sink, exactly its committed files)."""
     schema = schema or spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).parquet(path)
+    return _file_reader(spark, schema, max_files, recursive=False).parquet(path)
 
 
 def with_provenance(df: DataFrame) -> DataFrame:
@@ -61,16 +71,27 @@ def with_processing_time(df: DataFrame) -> DataFrame:
     return df.select(*payload, F.current_timestamp().alias("processing_time"))
 
 
-def stream_to_table(df: DataFrame, target: str, checkpoint: str, timeout_s: float | None = None) -> None:
-    """Runs the stream once over all available input, appending to the Parquet folder
-    ``target``; returns when the run is finished."""
-    q = (df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start(target))
-    q.awaitTermination(timeout_s)
+def _finish(q, max_batches: int | None) -> None:
+    """Waits for the run to end, or stops it after ``max_batches`` micro-batches (the next
+    run resumes from the last committed batch)."""
+    if max_batches is None:
+        q.awaitTermination()
+    else:
+        while q.isActive and len(q.recentProgress) < max_batches:
+            q.awaitTermination(0.2)
+        q.stop()
     if q.exception() is not None:
         raise q.exception()
 
 
+def stream_to_table(df: DataFrame, target: str, checkpoint: str, max_batches: int | None = None) -> None:
+    """Runs the stream over all available input, appending to the Parquet folder
+    ``target``; returns when the run is finished (or stopped after ``max_batches``)."""
+    q = (df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start(target))
+    _finish(q, max_batches)
+
+
 def read_sink(spark: SparkSession, target: str, merge_schema: bool = True) -> DataFrame:
     """The committed contents of a streaming sink folder."""
     return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(target)
@@ -150,8 +171,7 @@ def ingest_json_evolving(spark: SparkSession, landing: str, target: str, checkpo
 
 
 def run_incremental_job(spark: SparkSession, source: DataFrame, job: Callable[[DataFrame], DataFrame],
-                        sink: str, checkpoint: str, max_files_per_trigger: int | None = None,
-                        stop_after_batches: int | None = None) -> None:
+                        sink: str, checkpoint: str, max_batches: int | None = None) -> None:
     """Job bookmark: each run applies ``job`` to input not processed before.
 
     ``source`` is a file stream. Each micro-batch's result overwrites the sink partition
@@ -163,11 +183,4 @@ def run_incremental_job(spark: SparkSession, source: DataFrame, job: Callable[[D
 
     q = (source.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
-    if stop_after_batches is not None:
-        while q.isActive and (q.lastProgress is None or q.lastProgress.get("batchId", -1) + 1 < stop_after_batches):
-            q.awaitTermination(0.2)
-        q.stop()
-    else:
-        q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    _finish(q, max_batches)
