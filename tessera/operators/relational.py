@@ -26,6 +26,16 @@ def has_at_most(df: DataFrame, n: int) -> bool:
     return df.limit(n + 1).count() <= n
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` to the cluster's shared checkpoint folder and returns a frame that
+    reads it back: a shared intermediate computed once, whose lineage no longer reaches
+    the source tables (a lost executor does not recompute it)."""
+    from tessera.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """``SELECT DISTINCT``; NULLs compare equal."""
     return (df.select(*cols) if cols else df).distinct()
@@ -143,26 +153,24 @@ def lookup_fallback(df: DataFrame, exact: DataFrame, coarse: DataFrame,
     """Per-column fallback: each value column from the exact lookup, or from the coarse
     lookup where the exact value is NULL. One row can mix both lookups.
 
-    Returns the *distinct* result. Rows whose exact match has no NULL value do not
-    need the coarse lookup at all, so only rows with a missing value are joined to it;
-    that keeps the product of exact and coarse matches off the common path while
-    giving the same distinct set as joining both to every row.
+    Returns the *distinct* result. A row whose exact match has no NULL value takes
+    nothing from the coarse lookup, so the coarse join condition also requires a missing
+    exact value: complete rows meet no coarse row and the product of exact and coarse
+    matches is formed only where it can change a value, in one pass over the rows.
     """
     base_cols = df.columns
     ex = exact.select(*exact_keys, *[F.col(c).alias(f"_e_{c}") for c in value_cols]).distinct()
     with_exact = join_on(df, ex, exact_keys, how="left")
-    complete = reduce(lambda x, y: x & y, [F.col(f"_e_{c}").isNotNull() for c in value_cols])
-    done = with_exact.where(complete).select(*base_cols, *[F.col(f"_e_{c}").alias(c) for c in value_cols])
-    partial = with_exact.where(~complete).distinct()
+    complete = reduce(lambda x, y: x & y, [F.col(f"_a._e_{c}").isNotNull() for c in value_cols])
     co = coarse.select(*coarse_keys, *[F.col(c).alias(f"_c_{c}") for c in value_cols]).distinct()
-    pa, cc = partial.alias("_a"), co.alias("_b")
-    conds = [F.col(f"_a.{k}") == F.col(f"_b.{k}") for k in coarse_keys]
+    pa, cc = with_exact.alias("_a"), co.alias("_b")
+    conds = [F.col(f"_a.{k}") == F.col(f"_b.{k}") for k in coarse_keys] + [~complete]
     if coarse_when is not None:
         conds.append(coarse_when)
     filled = pa.join(cc, reduce(lambda x, y: x & y, conds), "left").select(
         *[F.col(f"_a.{c}") for c in base_cols],
         *[F.coalesce(F.col(f"_a._e_{c}"), F.col(f"_b._c_{c}")).alias(c) for c in value_cols])
-    return done.unionByName(filled).distinct()
+    return filled.distinct()
 
 
 def expand_wildcard(rules: DataFrame, members: DataFrame, parent: str, child: str,

@@ -11,10 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.operators.relational import materialize
 from tessera.plans import history, mart, reports, views
 from tessera.sources.tables import Tables
 
 
+def _feed_keys(t: Tables) -> mart.FeedKeys:
+    """Key sets of both feeds, each from one scan, checkpointed for the link models."""
+    return mart.FeedKeys.of(t.fact_cpa, t.fact_ims_city, materialize_keys=True)
+
+
 # ------------------------------------------------------------------ mart
 
 def month_city_scaffold(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,18 +56,19 @@ def territory_with_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def link_dim_ims(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return mart.link_dim_ims(t.fact_cpa, t.fact_ims_city)
+    return mart.link_dim_ims(t.fact_cpa, t.fact_ims_city, _feed_keys(t))
 
 
 def market_scaffold(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return mart.market_scaffold(t.fact_cpa, t.fact_ims_city, t.dim_geography)
+    return mart.market_scaffold(t.fact_cpa, t.fact_ims_city, t.dim_geography, _feed_keys(t))
 
 
 def link_dim_main_mkt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The market link; the reporting line it looks up twice is computed once."""
     t = Tables(spark, tables_dir)
-    return mart.link_dim_main_mkt(t.fact_cpa, t.fact_ims_city, t.dim_party, t.dim_geography,
-                                  dim_report_line(spark, tables_dir))
+    line = materialize(dim_report_line(spark, tables_dir))
+    return mart.link_dim_main_mkt(t.fact_cpa, t.fact_ims_city, t.dim_party, t.dim_geography, line, _feed_keys(t))
 
 
 # ------------------------------------------------------------------ views

@@ -21,12 +21,13 @@ per month, whatever the cluster size.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.maintenance import upsert
-from tessera.operators.relational import (consistent_groups, join_on, lookup_fallback, pair_with_all,
+from tessera.operators.relational import (consistent_groups, join_on, lookup_fallback, materialize, pair_with_all,
                                           union_distinct, with_sentinel)
 
 MERGE_KEY = ("ym", "citycode", "brandcode", "defined_mkt", "product")
@@ -86,6 +87,44 @@ def gold_city_sales(silver: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- scaffolds
 
+IMS_LINK_ATTRS = ("brandcode", "corp", "product", "molecule", "defined_mkt", "focuscompegrp", "manufactory",
+                  "flag_aspen", "package", "pack_size", "nfci_code", "nfci_description")
+HOSPITAL_KEYS = ("ym", "defined_mkt", "brandcode", "citycode", "insid")
+
+
+@dataclass(frozen=True)
+class FeedKeys:
+    """The distinct key sets of the two sales feeds that the scaffolds and link tables
+    read: hospital-feed keys ``(ym, defined_mkt, brandcode, citycode, insid)``, IMS
+    product attribute rows ``(ym, *IMS_LINK_ATTRS)`` and IMS city codes.
+
+    Each comes from one column-pruned scan of its fact table. With ``materialize`` they
+    are checkpointed to the shared checkpoint folder, so the several branches of a link
+    model read these small sets instead of scanning the facts again.
+    """
+
+    hospital: DataFrame
+    ims: DataFrame
+    ims_city_codes: DataFrame
+
+    @classmethod
+    def of(cls, cpa: DataFrame, city: DataFrame, materialize_keys: bool = False) -> FeedKeys:
+        hospital = cpa.select(*HOSPITAL_KEYS).distinct()
+        ims = city.select("ym", *IMS_LINK_ATTRS).distinct()
+        codes = city.select("citycode").distinct()
+        if materialize_keys:
+            hospital, ims, codes = materialize(hospital), materialize(ims), materialize(codes)
+        return cls(hospital, ims, codes)
+
+    def months(self) -> DataFrame:
+        """Distinct ``ym`` of both feeds, as stored (NULL is one value)."""
+        return union_distinct(self.hospital.select("ym"), self.ims.select("ym"))
+
+    def cities(self) -> DataFrame:
+        """IMS city codes plus the no-city sentinel."""
+        return with_sentinel(self.ims_city_codes, "citycode", NO_IMS_CITY)
+
+
 def observed_months(cpa: DataFrame, city: DataFrame) -> DataFrame:
     """Distinct ``ym`` of the hospital and city feeds, as stored (NULL is one value)."""
     return union_distinct(cpa.select("ym"), city.select("ym"))
@@ -101,56 +140,52 @@ def month_city_scaffold(cpa: DataFrame, city: DataFrame) -> DataFrame:
     return pair_with_all(observed_months(cpa, city), ims_cities(city)).select("ym", "citycode")
 
 
-def _rows_per_month(months: DataFrame, rows: DataFrame, attrs: Sequence[str]) -> DataFrame:
-    """``months`` left-joined to distinct ``rows`` on ``ym`` (NULL matches nothing), as
-    distinct ``(ym, *attrs)`` rows: a month without rows keeps NULL attributes."""
-    matched = rows.where(F.col("ym").isNotNull()).select("ym", *attrs).distinct()
+def _rows_per_month(months: DataFrame, matched: DataFrame, attrs: Sequence[str]) -> DataFrame:
+    """``months`` left-joined to the distinct ``(ym, *attrs)`` rows ``matched`` on ``ym``
+    (NULL matches nothing): a month without rows keeps one row of NULL attributes."""
+    matched = matched.where(F.col("ym").isNotNull())
     present = matched.select("ym").distinct()
     missing = months.join(present, months["ym"].eqNullSafe(present["ym"]), "left_anti")
-    empty = missing.select("ym", *[F.lit(None).cast(rows.schema[a].dataType).alias(a) for a in attrs])
-    return matched.join(months.where(F.col("ym").isNotNull()), "ym", "left_semi").unionByName(empty)
-
-
-IMS_LINK_ATTRS = ("brandcode", "corp", "product", "molecule", "defined_mkt", "focuscompegrp", "manufactory",
-                  "flag_aspen", "package", "pack_size", "nfci_code", "nfci_description")
+    empty = missing.select("ym", *[F.lit(None).cast(matched.schema[a].dataType).alias(a) for a in attrs])
+    return matched.select("ym", *attrs).unionByName(empty)
 
 
-def ims_month_attributes(cpa: DataFrame, city: DataFrame) -> DataFrame:
+def ims_month_attributes(keys: FeedKeys) -> DataFrame:
     """Distinct product attribute combinations of each observed month (NULLs for months
     without city-feed rows)."""
-    return _rows_per_month(observed_months(cpa, city), city, IMS_LINK_ATTRS)
+    return _rows_per_month(keys.months(), keys.ims, IMS_LINK_ATTRS)
 
 
-def link_dim_ims(cpa: DataFrame, city: DataFrame) -> DataFrame:
+def link_dim_ims(cpa: DataFrame, city: DataFrame, keys: FeedKeys | None = None) -> DataFrame:
     """IMS link: each month and IMS city (plus sentinel) with every product attribute
     combination of that month. Distinct by construction: distinct month attribute rows
-    times distinct cities."""
-    attrs = ims_month_attributes(cpa, city)
-    out = pair_with_all(attrs, ims_cities(city).withColumnRenamed("citycode", "city_code"))
+    times distinct cities, so the large output is never shuffled."""
+    keys = keys or FeedKeys.of(cpa, city)
+    out = pair_with_all(ims_month_attributes(keys), keys.cities().withColumnRenamed("citycode", "city_code"))
     return out.select("ym", "city_code", F.col("brandcode").alias("brand_code"), "corp", "product", "molecule",
                       "defined_mkt", "focuscompegrp", "manufactory", "flag_aspen", "package", "pack_size",
                       "nfci_code", "nfci_description")
 
 
-def hospital_cities(cpa: DataFrame, geo: DataFrame) -> DataFrame:
+def hospital_cities(hospital_keys: DataFrame, geo: DataFrame) -> DataFrame:
     """Distinct hospital-feed cities with their IMS city (NULL when none)."""
-    cities = cpa.select("citycode").distinct()
+    cities = hospital_keys.select("citycode").distinct()
     g = geo.where(F.col("ims_citycode").isNotNull()).select("citycode", "ims_citycode").distinct()
     return join_on(cities, g, ["citycode"], how="left", keep=["ims_citycode"]).distinct()
 
 
-def market_month_keys(cpa: DataFrame, city: DataFrame) -> DataFrame:
+def market_month_keys(keys: FeedKeys) -> DataFrame:
     """Distinct ``(ym, defined_mkt, brandcode)`` of the hospital feed and of the IMS link."""
-    link_keys = ims_month_attributes(cpa, city).select("ym", "defined_mkt", "brandcode")
-    return union_distinct(cpa.select("ym", "defined_mkt", "brandcode"), link_keys)
+    link_keys = ims_month_attributes(keys).select("ym", "defined_mkt", "brandcode")
+    return union_distinct(keys.hospital.select("ym", "defined_mkt", "brandcode"), link_keys)
 
 
-def market_scaffold(cpa: DataFrame, city: DataFrame, geo: DataFrame) -> DataFrame:
+def market_scaffold(cpa: DataFrame, city: DataFrame, geo: DataFrame, keys: FeedKeys | None = None) -> DataFrame:
     """Each month with each hospital-feed city and its IMS city, then with the markets and
     brands reported in that month (NULL market and brand when none)."""
-    months = observed_months(cpa, city)
-    keys = _rows_per_month(months, market_month_keys(cpa, city), ("defined_mkt", "brandcode"))
-    out = pair_with_all(keys, hospital_cities(cpa, geo))
+    keys = keys or FeedKeys.of(cpa, city)
+    per_month = _rows_per_month(keys.months(), market_month_keys(keys), ("defined_mkt", "brandcode"))
+    out = pair_with_all(per_month, hospital_cities(keys.hospital, geo))
     return out.select("ym", "citycode", "ims_citycode", "defined_mkt", "brandcode")
 
 
@@ -286,7 +321,7 @@ def territory_with_facts(territory: DataFrame, org: DataFrame, party: DataFrame,
 # ---------------------------------------------------------------- market link
 
 def link_dim_main_mkt(cpa: DataFrame, city: DataFrame, party: DataFrame, geo: DataFrame,
-                      report_line: DataFrame, scaffold: DataFrame | None = None) -> DataFrame:
+                      report_line: DataFrame, keys: FeedKeys | None = None) -> DataFrame:
     """Market link: the market scaffold with the hospital of each sale, its seller code and
     province, and the sales hierarchy from the reporting line of the hospital, falling back
     column by column to the city-level line (months known only). Distinct rows.
@@ -294,15 +329,16 @@ def link_dim_main_mkt(cpa: DataFrame, city: DataFrame, party: DataFrame, geo: Da
     Lookups are reduced to distinct projections before joining; the output is distinct,
     so that cannot change it.
     """
-    m = scaffold if scaffold is not None else market_scaffold(cpa, city, geo)
-    sales = cpa.select("ym", "defined_mkt", "brandcode", "citycode", "insid").distinct()
+    keys = keys or FeedKeys.of(cpa, city)
+    m = market_scaffold(cpa, city, geo, keys)
+    sales = keys.hospital
     x = join_on(m, sales, ["ym", "defined_mkt", "brandcode", "citycode"], how="left", keep=["insid"])
     x = join_on(x, party.select("insid", "insid_aspen").distinct(), ["insid"], how="left", keep=["insid_aspen"])
     x = join_on(x, geo.select("citycode", "provincecode").distinct(), ["citycode"], how="left", keep=["provincecode"])
-    x = x.distinct()
+    # x is distinct already: distinct scaffold rows, each joined to distinct lookup rows
     line = report_line.select("insid", "brandcode", "citycode", "provincecode", *HIERARCHY_COLUMNS).distinct()
     exact = line
-    coarse = line.drop("insid").distinct()
+    coarse = line.drop("insid")
     out = lookup_fallback(x, exact, coarse, ["insid", "brandcode", "citycode", "provincecode"],
                           ["brandcode", "citycode", "provincecode"], HIERARCHY_COLUMNS,
                           coarse_when=F.col("_a.ym").isNotNull())

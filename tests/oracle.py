@@ -1,13 +1,16 @@
-"""Helpers that run a reference statement with DuckDB and compare it with a Spark result."""
+"""Helpers that run a reference statement with DuckDB and compare it with a Spark result.
+
+The Spark result is written to Parquet and both sides are compared inside DuckDB as
+multisets (``EXCEPT ALL`` both ways), so large results never pass through Python.
+Doubles are compared to 10 decimal places.
+"""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
 import glob
-import math
 import os
-from collections import Counter
+import tempfile
+import uuid
 
 import duckdb
 
@@ -22,46 +25,42 @@ def duck_connect(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
-    if isinstance(v, decimal.Decimal):
-        return v.normalize() if v == v else v
-    if isinstance(v, dt.datetime) and v.tzinfo is not None:
-        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, dict):
-        return tuple(sorted(v.items()))
-    if isinstance(v, list):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def normalize(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
-
-
-def duck_rows(tables_dir: str, sql: str, con=None):
-    con = con or duck_connect(tables_dir)
-    return con.execute(sql).fetchall(), [d[0] for d in con.description]
-
-
-def spark_rows(df):
-    return [tuple(r) for r in df.collect()], df.columns
+def _projection(con, relation: str) -> str:
+    cols = con.execute(f"DESCRIBE SELECT * FROM {relation}").fetchall()
+    parts = []
+    for name, typ, *_ in cols:
+        q = f'"{name}"'
+        if typ in ("DOUBLE", "FLOAT"):
+            parts.append(f"round({q}, 10) AS {q}")
+        elif "TIME ZONE" in typ:
+            parts.append(f"CAST({q} AS TIMESTAMP) AS {q}")
+        else:
+            parts.append(q)
+    return ", ".join(parts)
 
 
 def compare(df, tables_dir: str, sql: str, con=None) -> tuple[bool, str]:
     """True when the Spark frame and the statement give the same multiset of rows and the
     same column names; otherwise a short description of the difference."""
-    srows, scols = spark_rows(df)
-    drows, dcols = duck_rows(tables_dir, sql, con)
-    if [c.lower() for c in scols] != [c.lower() for c in dcols]:
-        return False, f"columns differ: spark={scols} sql={dcols}"
-    a, b = normalize(srows), normalize(drows)
-    if a == b:
-        return True, f"{len(srows)} rows equal"
-    only_s = list((a - b).items())[:3]
-    only_d = list((b - a).items())[:3]
-    return False, (f"spark={len(srows)} sql={len(drows)} rows; only in spark: {only_s}; "
-                   f"only in sql: {only_d}")
+    con = con or duck_connect(tables_dir)
+    out = os.path.join(tempfile.gettempdir(), f"tessera-cmp-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(out)
+    tag = uuid.uuid4().hex[:8]
+    s, o = f"s_{tag}", f"o_{tag}"
+    con.execute(f"CREATE TEMP VIEW {s} AS SELECT * FROM read_parquet('{out}/*.parquet')")
+    con.execute(f"CREATE TEMP TABLE {o} AS {sql}")
+    scols = [r[0] for r in con.execute(f"DESCRIBE SELECT * FROM {s}").fetchall()]
+    ocols = [r[0] for r in con.execute(f"DESCRIBE SELECT * FROM {o}").fetchall()]
+    if [c.lower() for c in scols] != [c.lower() for c in ocols]:
+        return False, f"columns differ: spark={scols} sql={ocols}"
+    ps, po = _projection(con, s), _projection(con, o)
+    only_s = con.execute(f"SELECT count(*) FROM (SELECT {ps} FROM {s} EXCEPT ALL SELECT {po} FROM {o})").fetchone()[0]
+    only_o = con.execute(f"SELECT count(*) FROM (SELECT {po} FROM {o} EXCEPT ALL SELECT {ps} FROM {s})").fetchone()[0]
+    n_s = con.execute(f"SELECT count(*) FROM {s}").fetchone()[0]
+    n_o = con.execute(f"SELECT count(*) FROM {o}").fetchone()[0]
+    if only_s == 0 and only_o == 0:
+        return True, f"{n_s} rows equal"
+    ex_s = con.execute(f"SELECT {ps} FROM {s} EXCEPT ALL SELECT {po} FROM {o} LIMIT 3").fetchall()
+    ex_o = con.execute(f"SELECT {po} FROM {o} EXCEPT ALL SELECT {ps} FROM {s} LIMIT 3").fetchall()
+    return False, (f"spark={n_s} sql={n_o} rows; {only_s} only in spark, e.g. {ex_s}; "
+                   f"{only_o} only in sql, e.g. {ex_o}")
