@@ -57,6 +57,16 @@ def with_sentinel(df: DataFrame, column: str, value: str) -> DataFrame:
     return df.select(column).unionByName(sentinel).distinct()
 
 
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` with a broadcast hint when it is proven to hold at most ``limit`` rows.
+
+    Lookups derived from dimensions (or read from a checkpoint, which carries no size
+    statistics) are counted before they are broadcast; a larger side is left to a
+    shuffled join.
+    """
+    return F.broadcast(df) if has_at_most(df, limit) else df
+
+
 def pair_with_all(df: DataFrame, small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Every row of ``df`` paired with every row of ``small`` (a deliberate product).
 
@@ -149,28 +159,51 @@ def join_semi(df: DataFrame, other: DataFrame, left_key: str, right_key: str | N
 
 def lookup_fallback(df: DataFrame, exact: DataFrame, coarse: DataFrame,
                     exact_keys: Sequence[str], coarse_keys: Sequence[str],
-                    value_cols: Sequence[str], coarse_when: Column | None = None) -> DataFrame:
+                    value_cols: Sequence[str], coarse_when: Column | None = None,
+                    rows_distinct: bool = False, materialize_rows: bool = False) -> DataFrame:
     """Per-column fallback: each value column from the exact lookup, or from the coarse
     lookup where the exact value is NULL. One row can mix both lookups.
 
-    Returns the *distinct* result. A row whose exact match has no NULL value takes
-    nothing from the coarse lookup, so the coarse join condition also requires a missing
-    exact value: complete rows meet no coarse row and the product of exact and coarse
-    matches is formed only where it can change a value, in one pass over the rows.
+    Returns the *distinct* result (``coarse_when`` may refer to the row's columns as
+    ``_a.<name>``). Lookups are deduplicated and broadcast when proven small.
+
+    * Rows with no exact match take every value from the coarse lookup. Distinct rows
+      paired with distinct coarse rows are distinct already, so this (usually largest)
+      part needs no deduplication shuffle. ``rows_distinct`` declares that ``df`` has no
+      repeated rows; otherwise it is made distinct first.
+    * Rows with exact matches meet the coarse lookup only where an exact value is
+      missing (the product is formed only where it can change a value), and are
+      deduplicated.
+
+    ``materialize_rows`` checkpoints ``df`` first, since both parts read it.
     """
     base_cols = df.columns
-    ex = exact.select(*exact_keys, *[F.col(c).alias(f"_e_{c}") for c in value_cols]).distinct()
-    with_exact = join_on(df, ex, exact_keys, how="left")
+    rows = df if rows_distinct else df.distinct()
+    if materialize_rows:
+        rows = materialize(rows)
+    ex = broadcast_if_small(exact.select(*exact_keys, *[F.col(c).alias(f"_e_{c}") for c in value_cols]).distinct())
+    co = broadcast_if_small(coarse.select(*coarse_keys, *[F.col(c).alias(f"_c_{c}") for c in value_cols]).distinct())
+
+    def with_coarse(left: DataFrame, extra: Column | None) -> DataFrame:
+        pa, cc = left.alias("_a"), co.alias("_b")
+        conds = [F.col(f"_a.{k}") == F.col(f"_b.{k}") for k in coarse_keys]
+        if extra is not None:
+            conds.append(extra)
+        if coarse_when is not None:
+            conds.append(coarse_when)
+        return pa.join(cc, reduce(lambda x, y: x & y, conds), "left")
+
+    exact_key_set = ex.select(*exact_keys).distinct()
+    unmatched = join_on(rows, exact_key_set, exact_keys, how="left_anti", keep=[])
+    from_coarse = with_coarse(unmatched, None).select(
+        *[F.col(f"_a.{c}") for c in base_cols], *[F.col(f"_b._c_{c}").alias(c) for c in value_cols])
+
+    matched = join_on(rows, ex, exact_keys, how="inner")
     complete = reduce(lambda x, y: x & y, [F.col(f"_a._e_{c}").isNotNull() for c in value_cols])
-    co = coarse.select(*coarse_keys, *[F.col(c).alias(f"_c_{c}") for c in value_cols]).distinct()
-    pa, cc = with_exact.alias("_a"), co.alias("_b")
-    conds = [F.col(f"_a.{k}") == F.col(f"_b.{k}") for k in coarse_keys] + [~complete]
-    if coarse_when is not None:
-        conds.append(coarse_when)
-    filled = pa.join(cc, reduce(lambda x, y: x & y, conds), "left").select(
+    mixed = with_coarse(matched, ~complete).select(
         *[F.col(f"_a.{c}") for c in base_cols],
-        *[F.coalesce(F.col(f"_a._e_{c}"), F.col(f"_b._c_{c}")).alias(c) for c in value_cols])
-    return filled.distinct()
+        *[F.coalesce(F.col(f"_a._e_{c}"), F.col(f"_b._c_{c}")).alias(c) for c in value_cols]).distinct()
+    return from_coarse.unionByName(mixed)
 
 
 def expand_wildcard(rules: DataFrame, members: DataFrame, parent: str, child: str,

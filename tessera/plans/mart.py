@@ -341,7 +341,7 @@ def link_dim_main_mkt(cpa: DataFrame, city: DataFrame, party: DataFrame, geo: Da
     coarse = line.drop("insid")
     out = lookup_fallback(x, exact, coarse, ["insid", "brandcode", "citycode", "provincecode"],
                           ["brandcode", "citycode", "provincecode"], HIERARCHY_COLUMNS,
-                          coarse_when=F.col("_a.ym").isNotNull())
+                          coarse_when=F.col("_a.ym").isNotNull(), rows_distinct=True, materialize_rows=True)
     return out.select("ym", "citycode", "ims_citycode", "defined_mkt", "brandcode", "insid", "insid_aspen",
                       "provincecode", "rsm_code", "rsm", "rsd_code", "rsd", "region", "dsm_code", "dsm", "mr_code",
                       "mr", "team")
