@@ -35,13 +35,22 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
 
     Values are chosen by presence markers, never by ``coalesce``, so a source NULL
     overwrites. Source columns are aligned to the target's by name.
+
+    Rows with a NULL key part can never match, but a shuffle would send all of them to
+    one task; they carry a hash of their values as an extra join key (``_salt``, 0 for
+    complete keys), which spreads them without changing any match. The duplicate check
+    counts source rows per key and salt, on the same partitioning as the join.
     """
     cols = target.columns
     src = source.select(*cols)
-    w = Window.partitionBy(*keys)
-    t = target.withColumn("_in_t", F.lit(True)).alias("_t")
-    s = src.withColumn("_in_s", F.lit(True)).withColumn("_n_s", F.count(F.lit(1)).over(w)).alias("_s")
-    cond = reduce(lambda x, y: x & y, [F.col(f"_t.{k}") == F.col(f"_s.{k}") for k in keys])
+    complete_key = reduce(lambda x, y: x & y, [F.col(k).isNotNull() for k in keys])
+    salt = F.when(complete_key, F.lit(0).cast("long")).otherwise(F.xxhash64(*[F.col(c) for c in cols]))
+    w = Window.partitionBy(*keys, "_salt")
+    t = target.withColumn("_salt", salt).withColumn("_in_t", F.lit(True)).alias("_t")
+    s = (src.withColumn("_salt", salt).withColumn("_in_s", F.lit(True))
+         .withColumn("_n_s", F.count(F.lit(1)).over(w)).alias("_s"))
+    cond = reduce(lambda x, y: x & y, [F.col(f"_t.{k}") == F.col(f"_s.{k}") for k in keys] +
+                  [F.col("_t._salt") == F.col("_s._salt")])
     joined = t.join(s, cond, "full_outer")
     matched = F.col("_t._in_t").isNotNull() & F.col("_s._in_s").isNotNull()
     check = F.when(matched & (F.col("_s._n_s") > 1), F.raise_error(F.lit(MULTIPLE_MATCH_MESSAGE)))
@@ -74,13 +83,20 @@ def update_latest(df: DataFrame, keys: Sequence[str], by: str,
     ``selected`` (a frame of key values) limits the update to some keys. The maxima
     are a pre-aggregated group-by joined back on the keys.
     """
+    from tessera.operators.relational import broadcast_if_small
+
     scope = df
     if selected is not None:
-        scope = df.join(selected.select(*keys).distinct(), list(keys), "left_semi")
-    maxima = scope.groupBy(*keys).agg(F.max(by).alias("_max")).where(F.col("_max").isNotNull())
-    marked = df.join(maxima, list(keys), "left")
+        scope = df.join(broadcast_if_small(selected.select(*keys).distinct()), list(keys), "left_semi")
+    maxima = (scope.groupBy(*keys).agg(F.max(by).alias("_max")).where(F.col("_max").isNotNull())
+              .withColumn("_salt", F.lit(0).cast("long")))
+    # rows with a NULL key never match; a salt spreads them over tasks in a shuffled join
+    complete_key = reduce(lambda x, y: x & y, [F.col(k).isNotNull() for k in keys])
+    salted = df.withColumn("_salt", F.when(complete_key, F.lit(0).cast("long"))
+                           .otherwise(F.xxhash64(*[F.col(c) for c in df.columns])))
+    marked = salted.join(broadcast_if_small(maxima), [*keys, "_salt"], "left")
     hit = F.col(by) == F.col("_max")
-    return update_where(marked, hit, values).drop("_max").select(*df.columns)
+    return update_where(marked, hit, values).select(*df.columns)
 
 
 def delete_where(df: DataFrame, cond: Column) -> DataFrame:

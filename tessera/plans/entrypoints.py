@@ -102,11 +102,12 @@ def view_fact_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def view_link_ims(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.view_link_ims(link_dim_ims(spark, tables_dir))
+    return views.view_link_ims_from_keys(_feed_keys(Tables(spark, tables_dir)))
 
 
 def view_link_market(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.view_link_market(link_dim_main_mkt(spark, tables_dir))
+    """The market view over the stored (distinct) market link."""
+    return views.view_link_market(materialize(link_dim_main_mkt(spark, tables_dir)), link_is_distinct=True)
 
 
 # ------------------------------------------------------------------ reports
