@@ -1,4 +1,4 @@
-"""Helpers that run a reference statement with DuckDB and compare it with a Spark result.
+"""Helpers that run a SQL statement with DuckDB and compare it with a Spark result.
 
 The Spark result is written to Parquet and both sides are compared inside DuckDB as
 multisets (``EXCEPT ALL`` both ways), so large results never pass through Python.

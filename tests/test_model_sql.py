@@ -1,14 +1,14 @@
-"""Each model against its reference statement, run with DuckDB over the same tables."""
+"""Each model against its SQL statement, run with DuckDB over the same tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from oracle import compare, duck_connect
-from tessera.plans import entrypoints, reference_sql, reference_sql_names
+from tessera.plans import entrypoints, model_sql, model_sql_names
 
 HELPERS = {"latest_pipeline_runs"}
-MODELS = [n for n in reference_sql_names() if n not in HELPERS]
+MODELS = [n for n in model_sql_names() if n not in HELPERS]
 
 
 @pytest.fixture(scope="module")
@@ -27,11 +27,11 @@ def test_every_statement_has_a_model():
 
 @pytest.mark.parametrize("name", MODELS)
 def test_model_matches_statement(spark, tables_dir, duck, name):
-    ok, msg = compare(getattr(entrypoints, name)(spark, tables_dir), tables_dir, reference_sql(name), duck)
+    ok, msg = compare(getattr(entrypoints, name)(spark, tables_dir), tables_dir, model_sql(name), duck)
     assert ok, msg
 
 
 @pytest.mark.parametrize("name", MODELS)
 def test_model_matches_statement_on_odd_rows(spark, odd_dir, duck_odd, name):
-    ok, msg = compare(getattr(entrypoints, name)(spark, odd_dir), odd_dir, reference_sql(name), duck_odd)
+    ok, msg = compare(getattr(entrypoints, name)(spark, odd_dir), odd_dir, model_sql(name), duck_odd)
     assert ok, msg
