@@ -104,3 +104,18 @@ def seconds_between(start: ColumnLike, end: ColumnLike) -> Column:
 def eq_ignore_case(c: ColumnLike, value: str) -> Column:
     """Case-insensitive equality; NULL compares false."""
     return F.coalesce(F.lower(col(c)) == F.lit(value.lower()), F.lit(False))
+
+
+def start_of_day(ts: ColumnLike) -> Column:
+    """Midnight of the timestamp's day (the cut-off of a daily run window)."""
+    return F.date_trunc("day", col(ts)).cast("timestamp_ntz")
+
+
+def params_to_json(params: ColumnLike) -> Column:
+    """A ``map<string,string>`` of job parameters as JSON text."""
+    return F.to_json(col(params))
+
+
+def params_from_json(text: ColumnLike) -> Column:
+    """JSON text of job parameters as a ``map<string,string>``."""
+    return F.from_json(col(text), "map<string,string>")

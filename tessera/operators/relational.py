@@ -8,7 +8,7 @@ lands whole in one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -235,3 +235,19 @@ def since_period(df: DataFrame, ym: str, column: str = "ym") -> DataFrame:
 def active_only(df: DataFrame, column: str = "is_active", flag: str = "Y") -> DataFrame:
     """Rows whose activity flag equals ``flag`` exactly."""
     return df.where(F.col(column) == F.lit(flag))
+
+
+def project(df: DataFrame, mapping: Mapping[str, ColumnLike | object]) -> DataFrame:
+    """Selects, renames and adds constants: each output name maps to a source column name,
+    a column expression, or a literal (``None`` gives a NULL column of text)."""
+    out = []
+    for name, source in mapping.items():
+        if isinstance(source, Column):
+            out.append(source.alias(name))
+        elif isinstance(source, str) and source in df.columns:
+            out.append(F.col(source).alias(name))
+        elif source is None:
+            out.append(F.lit(None).cast("string").alias(name))
+        else:
+            out.append(F.lit(source).alias(name))
+    return df.select(*out)

@@ -333,3 +333,28 @@ def assign_run_ids(existing: DataFrame, new: DataFrame, order: Sequence[str] = I
     cols = [c for c in new.columns if c != "id"]
     numbered = assign_ids(new.select(*cols), max_id, [F.col(c).asc_nulls_first() for c in order])
     return numbered.select("id", *cols)
+
+
+LOAD_EVENT_COLUMNS = ("category_type", "sp_name", "batchno", "event_time", "status", "message")
+FAILED_LOAD = "Failed"
+
+
+def load_audit(load_events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Process log and error log of mart loads.
+
+    ``load_events`` has one row per recorded step event (``category_type, sp_name,
+    batchno, event_time, status, message``). The process log has one row per category,
+    step and batch: first and last event time, and the status and message of the last
+    event (ties by larger status text). The error log holds the batches whose last status
+    is 'Failed', with the message as ``error_message``. Aggregates only, so a busy step is
+    reduced map-side.
+    """
+    last = F.struct(F.col("event_time").isNotNull().alias("_t"), F.col("event_time").alias("_e"),
+                    F.col("status").alias("_s"))
+    log = (load_events.groupBy("category_type", "sp_name", "batchno")
+           .agg(F.min("event_time").alias("start_timestampt"), F.max("event_time").alias("end_timestampt"),
+                F.max_by(F.struct("status", "message"), last).alias("_last"))
+           .select("category_type", "sp_name", F.col("batchno").cast("long").alias("batchno"), "start_timestampt",
+                   "end_timestampt", F.col("_last.status").alias("status"), F.col("_last.message").alias("message")))
+    errors = log.where(F.col("status") == F.lit(FAILED_LOAD)).withColumnRenamed("message", "error_message")
+    return log, errors

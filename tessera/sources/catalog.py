@@ -142,3 +142,19 @@ def load_csv_strict(spark: SparkSession, path: str, schema: StructType, target:
     df = read_csv_strict(spark, path, schema, dialect or DEFAULT_DIALECT)
     df.write.format("noop").mode("overwrite").save()
     return target.replace(name, df)
+
+
+def read_table(spark: SparkSession, table: str, database: str | None = None) -> DataFrame:
+    """A catalog table (``database.table`` when a database is given)."""
+    return spark.table(f"{database}.{table}" if database else table)
+
+
+def list_tables(spark: SparkSession, database: str | None = None) -> DataFrame:
+    """Names and kinds of the tables and views of a database (or the current one)."""
+    rows = [(t.name, t.tableType, bool(t.isTemporary)) for t in spark.catalog.listTables(database)]
+    return spark.createDataFrame(rows, "name string, table_type string, is_temporary boolean")
+
+
+def drop_view(spark: SparkSession, name: str) -> bool:
+    """Drops a published temporary view; True when it existed."""
+    return spark.catalog.dropTempView(name)
