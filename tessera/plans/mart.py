@@ -160,7 +160,7 @@ def link_dim_ims(cpa: DataFrame, city: DataFrame, keys: FeedKeys | None = None)
     """IMS link: each month and IMS city (plus sentinel) with every product attribute
     combination of that month. Distinct by construction: distinct month attribute rows
     times distinct cities, so the large output is never shuffled."""
-    keys = keys or FeedKeys.of(cpa, city)
+    keys = keys or FeedKeys.of(cpa, city, materialize_keys=True)
     out = pair_with_all(ims_month_attributes(keys), keys.cities().withColumnRenamed("citycode", "city_code"))
     return out.select("ym", "city_code", F.col("brandcode").alias("brand_code"), "corp", "product", "molecule",
                       "defined_mkt", "focuscompegrp", "manufactory", "flag_aspen", "package", "pack_size",
@@ -183,7 +183,7 @@ def market_month_keys(keys: FeedKeys) -> DataFrame:
 def market_scaffold(cpa: DataFrame, city: DataFrame, geo: DataFrame, keys: FeedKeys | None = None) -> DataFrame:
     """Each month with each hospital-feed city and its IMS city, then with the markets and
     brands reported in that month (NULL market and brand when none)."""
-    keys = keys or FeedKeys.of(cpa, city)
+    keys = keys or FeedKeys.of(cpa, city, materialize_keys=True)
     per_month = _rows_per_month(keys.months(), market_month_keys(keys), ("defined_mkt", "brandcode"))
     out = pair_with_all(per_month, hospital_cities(keys.hospital, geo))
     return out.select("ym", "citycode", "ims_citycode", "defined_mkt", "brandcode")
@@ -329,14 +329,14 @@ def link_dim_main_mkt(cpa: DataFrame, city: DataFrame, party: DataFrame, geo: Da
     Lookups are reduced to distinct projections before joining; the output is distinct,
     so that cannot change it.
     """
-    keys = keys or FeedKeys.of(cpa, city)
+    keys = keys or FeedKeys.of(cpa, city, materialize_keys=True)
     m = market_scaffold(cpa, city, geo, keys)
     sales = keys.hospital
     x = join_on(m, sales, ["ym", "defined_mkt", "brandcode", "citycode"], how="left", keep=["insid"])
     x = join_on(x, party.select("insid", "insid_aspen").distinct(), ["insid"], how="left", keep=["insid_aspen"])
     x = join_on(x, geo.select("citycode", "provincecode").distinct(), ["citycode"], how="left", keep=["provincecode"])
     # x is distinct already: distinct scaffold rows, each joined to distinct lookup rows
-    line = report_line.select("insid", "brandcode", "citycode", "provincecode", *HIERARCHY_COLUMNS).distinct()
+    line = materialize(report_line.select("insid", "brandcode", "citycode", "provincecode", *HIERARCHY_COLUMNS).distinct())
     exact = line
     coarse = line.drop("insid")
     out = lookup_fallback(x, exact, coarse, ["insid", "brandcode", "citycode", "provincecode"],
