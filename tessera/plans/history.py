@@ -345,12 +345,12 @@ def load_audit(load_events: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``load_events`` has one row per recorded step event (``category_type, sp_name,
     batchno, event_time, status, message``). The process log has one row per category,
     step and batch: first and last event time, and the status and message of the last
-    event (ties by larger status text). The error log holds the batches whose last status
-    is 'Failed', with the message as ``error_message``. Aggregates only, so a busy step is
-    reduced map-side.
+    event (ties by the larger status text, then the larger message). The error log holds
+    the batches whose last status is 'Failed', with the message as ``error_message``.
+    Aggregates only, so a busy step is reduced map-side.
     """
     last = F.struct(F.col("event_time").isNotNull().alias("_t"), F.col("event_time").alias("_e"),
-                    F.col("status").alias("_s"))
+                    F.col("status").alias("_s"), F.col("message").alias("_m"))
     log = (load_events.groupBy("category_type", "sp_name", "batchno")
            .agg(F.min("event_time").alias("start_timestampt"), F.max("event_time").alias("end_timestampt"),
                 F.max_by(F.struct("status", "message"), last).alias("_last"))
