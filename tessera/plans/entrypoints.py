@@ -106,8 +106,10 @@ def view_link_ims(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def view_link_market(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The market view over the stored (distinct) market link."""
-    return views.view_link_market(materialize(link_dim_main_mkt(spark, tables_dir)), link_is_distinct=True)
+    """The market view over the (distinct) market link. The link's inputs are checkpointed
+    and it is built from them with broadcast joins only, so the view's two branches
+    recompute it more cheaply than storing it would cost."""
+    return views.view_link_market(link_dim_main_mkt(spark, tables_dir), link_is_distinct=True)
 
 
 # ------------------------------------------------------------------ reports
