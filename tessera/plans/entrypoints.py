@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators.relational import materialize
 from tessera.plans import history, mart, reports, views
 from tessera.sources.tables import Tables
 
@@ -65,10 +64,10 @@ def market_scaffold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_dim_main_mkt(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The market link; the reporting line it looks up twice is computed once."""
+    """The market link (the model stores its distinct reporting-line lookup once)."""
     t = Tables(spark, tables_dir)
-    line = materialize(dim_report_line(spark, tables_dir))
-    return mart.link_dim_main_mkt(t.fact_cpa, t.fact_ims_city, t.dim_party, t.dim_geography, line, _feed_keys(t))
+    return mart.link_dim_main_mkt(t.fact_cpa, t.fact_ims_city, t.dim_party, t.dim_geography,
+                                  dim_report_line(spark, tables_dir), _feed_keys(t))
 
 
 # ------------------------------------------------------------------ views

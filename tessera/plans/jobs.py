@@ -14,7 +14,6 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tessera.functions.columns import batch_number, ts_literal
 from tessera.plans import mart, views
@@ -163,7 +162,3 @@ def publish_report_views(spark: SparkSession, tables: Mapping[str, DataFrame], n
     """Publishes the nine report views under their names (replacing earlier ones) and
     lists them with their row counts."""
     return views.publish_views(spark, report_views(tables, national))
-
-
-def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    return spark.createDataFrame([], schema)

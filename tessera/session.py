@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,9 +39,9 @@ def build_session(master: str | None = None, app_name: str = "tessera",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only when
-    neither is set, as in a single-machine test session, a fresh local folder is
-    created and registered.
+    Reads the context's checkpoint folder or ``spark.checkpoint.dir``. When neither is
+    set, a ``_checkpoints`` folder below the session's warehouse directory (the shared
+    table storage) is registered, never a machine-local temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,7 +49,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if not conf_dir:
-        conf_dir = tempfile.mkdtemp(prefix="tessera-ckpt-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        conf_dir = f"{warehouse}/_checkpoints"
     sc.setCheckpointDir(conf_dir)
     return sc.getCheckpointDir() or conf_dir
 
@@ -60,16 +59,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path below the shared checkpoint folder for staged results."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def local_dir(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_local_parent(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(local_dir(path).rstrip("/")) or ".", exist_ok=True)
