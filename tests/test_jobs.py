@@ -11,6 +11,7 @@ from tessera.sources.catalog import TableFolder
 
 AS_OF = dt.datetime(2024, 7, 1, 8, 30, 0)
 
+
 def test_refresh_logs_success_and_failure(spark, scratch):
     wh = TableFolder(spark, os.path.join(scratch, "mart"))
     ok = jobs.report_mart_refresh(spark, {}, wh, "daily", AS_OF,
@@ -33,6 +34,7 @@ def test_refresh_logs_success_and_failure(spark, scratch):
     assert rows(errors.select("batchno", "status")) == [(20240702000000, "Failed")]
     assert rows(wh.read("proccess_log").select("status")) == [("Failed",), ("Successful",)]
 
+
 def test_sql_job_strips_semicolons_and_binds_parameters(spark, scratch):
     src = spark.createDataFrame([("a", 1), ("b", 5)], "k string, v int")
     sink = os.path.join(scratch, "sink")
@@ -41,12 +43,14 @@ def test_sql_job_strips_semicolons_and_binds_parameters(spark, scratch):
     assert rows(out) == [("b", 10)]
     assert rows(spark.read.parquet(sink)) == [("b", 10)]
 
+
 def test_sales_by_user_merges_namesakes_and_drops_orphans(spark):
     users = spark.createDataFrame([(1, "ann"), (2, "ann"), (3, "bob")], "user_id long, name string")
     sales = spark.createDataFrame([(1, 10.0), (2, 5.0), (3, -1.0), (9, 7.0), (3, 2.0)], "user_id long, amount double")
     out = jobs.sales_by_user(users, sales)
     assert [tuple(r) for r in out.collect()] == [("ann", 15.0), ("bob", 2.0)]
 
+
 def test_clean_statement():
     assert jobs.clean_statement(" select 1 ;; \n") == "select 1"
     assert jobs.clean_statement("select ';' as s;") == "select ';' as s"
