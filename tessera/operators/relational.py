@@ -119,16 +119,20 @@ def consistent_groups(df: DataFrame, keys: Sequence[str], value: str, ignore_nul
     With ``ignore_nulls`` NULL values are not counted; a group whose values are all
     NULL then has none and is dropped. Otherwise NULL counts as a value of its own.
     Returns the keys, the single value and the group's row count.
+
+    "One distinct value" is tested as minimum = maximum (with NULLs counted apart), which
+    needs only mergeable partial aggregates, not a distinct count.
     """
     v = F.col(value)
+    agg = (df.groupBy(*keys)
+           .agg(F.min(v).alias("_min"), F.max(v).alias(value), F.count(v).alias("_vals"),
+                F.count(F.lit(1)).alias("rows")))
+    same = F.col("_min") == F.col(value)
     if ignore_nulls:
-        n_distinct = F.count_distinct(v)
+        one = (F.col("_vals") > 0) & same
     else:
-        n_distinct = F.count_distinct(v) + F.max(v.isNull().cast("int"))
-    return (df.groupBy(*keys)
-            .agg(n_distinct.alias("_n"), F.max(v).alias(value), F.count(F.lit(1)).alias("rows"))
-            .where(F.col("_n") == 1)
-            .drop("_n"))
+        one = ((F.col("_vals") == F.col("rows")) & same) | (F.col("_vals") == 0)
+    return agg.where(one).select(*keys, value, "rows")
 
 
 def join_on(a: DataFrame, b: DataFrame, keys: Sequence[str], how: str = "left",

@@ -194,7 +194,8 @@ def market_scaffold(cpa: DataFrame, city: DataFrame, geo: DataFrame, keys: FeedK
 def territory_assignments(territory: DataFrame, org: DataFrame, party: DataFrame) -> DataFrame:
     """Representative and district manager of the month, hospital codes and location for
     each territory row; distinct. ``flag_terr`` is 1 when the org row matched."""
-    t = territory.select("ym", "mr_code", "insid_aspen", "brandcode").distinct()
+    # the result is deduplicated at the end, so repeated territory rows need no early pass
+    t = territory.select("ym", "mr_code", "insid_aspen", "brandcode")
     o = (org.select("ym", "mr_code", "mr", F.col("team_name_cn").alias("team"), "dsm_code", "dsm")
          .distinct().withColumn("_o", F.lit(1)))
     p = party.select("insid_aspen", "insid", "provincecode", "citycode").distinct()
