@@ -237,3 +237,18 @@ def test_status_messages_fill_the_active_template(make, spark):
                                       "email_type string, email_header string, email_body string, is_active string")
     assert rows(history.status_messages(runs, templates)) == [("p", "Succeeded", "ok", "p done")]
     assert F is not None
+
+
+def test_territory_with_facts_adds_uncovered_sales_keys(make):
+    territory = make("dim_territory", [{"ym": "202301", "insid_aspen": "A1", "brandcode": "B1", "mr_code": "M1"}])
+    org = make("dim_org", [_org("202301", "M1")])
+    party = make("dim_party", [{"insid": "H1", "insid_aspen": "A1", "citycode": "C1", "provincecode": "P1"}])
+    cpa = make("fact_cpa", [{"brandcode": "B1", "citycode": "C1", "provincecode": "P1", "insid": "H1"},
+                            {"brandcode": "B2", "citycode": "C2", "provincecode": "P2", "insid": "H9"},
+                            {"brandcode": None, "citycode": "C3", "provincecode": "P3", "insid": "H8"}])
+    city = make("fact_ims_city", [{"brandcode": "B3", "citycode": "I4"}])
+    geo = make("dim_geography", [{"provincecode": "P4", "citycode": "C4", "ims_citycode": "I4"}])
+    out = mart.territory_with_facts(territory, org, party, cpa, city, geo)
+    got = rows(out.select("mr_code", "brandcode", "citycode", "provincecode", "insid"))
+    # the covered sale joins its assignment; uncovered keys keep only hospital and province
+    assert got == [("M1", "B1", "C1", "P1", "H1"), (None, None, None, "P2", "H9"), (None, None, None, "P4", None)]

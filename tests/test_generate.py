@@ -43,4 +43,5 @@ def test_fact_columns_follow_the_row_number(spark, tables_dir):
                                                                                           "desc_4")
     assert 1000 <= r["imschpa_amount"] <= 1999 and 100 <= r["imschpa_qty"] <= 199
     staging = generate.gen_staging(spark, 50, generate.well_formed_months(t.fact_cpa), t.dim_geography, 1)
-    assert rows(staging.select(F.min("quater"), F.max("quater"))) [0][0] >= 1
+    low, high = rows(staging.select(F.min("quater"), F.max("quater")))[0]
+    assert 1 <= low <= high <= 4
