@@ -21,7 +21,7 @@ per month, whatever the cluster size.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -92,29 +92,38 @@ IMS_LINK_ATTRS = ("brandcode", "corp", "product", "molecule", "defined_mkt", "fo
 HOSPITAL_KEYS = ("ym", "defined_mkt", "brandcode", "citycode", "insid")
 
 
-@dataclass(frozen=True)
 class FeedKeys:
     """The distinct key sets of the two sales feeds that the scaffolds and link tables
     read: hospital-feed keys ``(ym, defined_mkt, brandcode, citycode, insid)``, IMS
     product attribute rows ``(ym, *IMS_LINK_ATTRS)`` and IMS city codes.
 
-    Each comes from one column-pruned scan of its fact table. With ``materialize`` they
-    are checkpointed to the shared checkpoint folder, so the several branches of a link
-    model read these small sets instead of scanning the facts again.
+    Each comes from one column-pruned scan of its fact table, made on first use. With
+    ``materialize_keys`` a set is checkpointed to the shared checkpoint folder when first
+    used, so the several branches of a link model read the small set instead of scanning
+    the facts again, and a set no model asks for is never computed.
     """
 
-    hospital: DataFrame
-    ims: DataFrame
-    ims_city_codes: DataFrame
+    def __init__(self, cpa: DataFrame, city: DataFrame, materialize_keys: bool = False):
+        self._cpa, self._city, self._materialize = cpa, city, materialize_keys
 
     @classmethod
     def of(cls, cpa: DataFrame, city: DataFrame, materialize_keys: bool = False) -> FeedKeys:
-        hospital = cpa.select(*HOSPITAL_KEYS).distinct()
-        ims = city.select("ym", *IMS_LINK_ATTRS).distinct()
-        codes = city.select("citycode").distinct()
-        if materialize_keys:
-            hospital, ims, codes = materialize(hospital), materialize(ims), materialize(codes)
-        return cls(hospital, ims, codes)
+        return cls(cpa, city, materialize_keys)
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return materialize(df) if self._materialize else df
+
+    @cached_property
+    def hospital(self) -> DataFrame:
+        return self._keep(self._cpa.select(*HOSPITAL_KEYS).distinct())
+
+    @cached_property
+    def ims(self) -> DataFrame:
+        return self._keep(self._city.select("ym", *IMS_LINK_ATTRS).distinct())
+
+    @cached_property
+    def ims_city_codes(self) -> DataFrame:
+        return self._keep(self._city.select("citycode").distinct())
 
     def months(self) -> DataFrame:
         """Distinct ``ym`` of both feeds, as stored (NULL is one value)."""
