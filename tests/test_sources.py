@@ -140,3 +140,12 @@ def test_append_files_never_loses_a_row_to_headers(spark, scratch):
     assert back.count() == 4
     assert rows(back.groupBy("create_date").count().select("count")) == [(2,), (2,)]
     assert F is not None
+
+
+def test_jdbc_high_water_extract(spark):
+    url = f"jdbc:derby:memory:h{uuid.uuid4().hex[:8]};create=true"
+    df = spark.createDataFrame([(i, f"r{i}") for i in range(1, 31)], "id long, v string")
+    jdbc.write_jdbc(df, url, "T")
+    new = jdbc.read_jdbc_after(spark, url, "T", "id", 20, num_partitions=3, upper_bound=30)
+    assert rows(new) == [(i, f"r{i}") for i in range(21, 31)]
+    assert "PushedFilters: [*IsNotNull(id), *GreaterThan(id,20)]" in new._jdf.queryExecution().executedPlan().toString()
