@@ -72,9 +72,17 @@ def city_sales_source(city_facts: DataFrame, brand: DataFrame, after_ym: str) ->
 
 def silver_city_sales(target: DataFrame, city_facts: DataFrame, brand: DataFrame, after_ym: str = "202302") -> DataFrame:
     """Upserts recent city facts, enriched with the brand description, into the silver
-    table by ``(ym, citycode, brandcode, defined_mkt, product)``."""
+    table by ``(ym, citycode, brandcode, defined_mkt, product)``.
+
+    The month is part of the key and every source row is after ``after_ym``, so silver
+    rows of earlier (or NULL) months cannot match: only the recent slice takes part in
+    the join, and the history passes through untouched. The join's cost follows the
+    increment, not the size of the silver table.
+    """
     source = city_sales_source(city_facts, brand, after_ym)
-    return upsert(target.select(*SILVER_COLUMNS), source, MERGE_KEY)
+    silver = target.select(*SILVER_COLUMNS)
+    recent = F.coalesce(F.col("ym") > F.lit(after_ym), F.lit(False))
+    return upsert(silver.where(recent), source, MERGE_KEY).unionByName(silver.where(~recent))
 
 
 def gold_city_sales(silver: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import hashlib
 
 import pytest
@@ -252,3 +253,19 @@ def test_territory_with_facts_adds_uncovered_sales_keys(make):
     got = rows(out.select("mr_code", "brandcode", "citycode", "provincecode", "insid"))
     # the covered sale joins its assignment; uncovered keys keep only hospital and province
     assert got == [("M1", "B1", "C1", "P1", "H1"), (None, None, None, "P2", "H9"), (None, None, None, "P4", None)]
+
+
+def test_silver_merge_updates_recent_rows_and_keeps_history(make, spark):
+    def row(ym, amount, city="I1"):
+        return {"ym": ym, "citycode": city, "brandcode": "B1", "defined_mkt": "M", "product": "p",
+                "imscity_amount": decimal.Decimal(amount)}
+    brand = make("dim_brand", [{"brandcode": "B1", "branddesc": "brand one"}])
+    feed = make("fact_ims_city", [row("202401", 5), row("202402", 7)])
+    schema = mart.city_sales_source(feed, brand, "").schema
+    target = spark.createDataFrame([
+        tuple(r.get(c) for c in schema.names) for r in
+        [dict(row("202301", 1), branddesc="old"), dict(row("202401", 2), branddesc="old"),
+         dict(row(None, 3), branddesc="old")]], schema)
+    out = mart.silver_city_sales(target, feed, brand, "202312")
+    got = rows(out.select("ym", F.col("imscity_amount").cast("int"), "branddesc"))
+    assert got == [("202301", 1, "old"), ("202401", 5, "brand one"), ("202402", 7, "brand one"), (None, 3, "old")]
