@@ -79,19 +79,35 @@ def city_sales_refresh(spark: SparkSession, sources: Mapping[str, DataFrame], wa
 
     1. Snapshot the sources to bronze (``b_<name>`` with audit columns).
     2. Collapse the bronze city feed to the merge key so every key has one source row,
-       and upsert the recent rows into the silver table (created empty if absent).
-    3. Replace the gold table with amount and quantity by month and city.
+       and upsert the recent rows into the silver table.
+    3. Refresh the gold table with amount and quantity by month and city.
     Returns the gold table.
+
+    Silver and gold are stored by month. The merge key contains the month and the
+    increment holds only months after ``after_ym``, so only those months of silver can
+    change: they are merged and rewritten by dynamic partition overwrite, and gold is
+    recomputed for the same months. Earlier months are neither read into the join nor
+    rewritten. A gold table that does not exist yet is built from the whole silver table.
     """
     snapshot_tables(sources, warehouse, as_of).collect()
     bronze_city = warehouse.read("b_fact_ims_city").select(*mart.CITY_FACT_COLUMNS)
     bronze_brand = warehouse.read("b_dim_brand")
     feed = mart.sum_to_key(bronze_city, mart.MERGE_KEY, ("imscity_amount", "imscity_qty"))
     silver_schema = mart.city_sales_source(feed, bronze_brand, after_ym).schema
-    warehouse.create_empty(silver, silver_schema)
-    merged = mart.silver_city_sales(warehouse.read(silver), feed, bronze_brand, after_ym)
-    merged_table = warehouse.replace(silver, merged)
-    return warehouse.replace(gold, mart.gold_city_sales(merged_table))
+    recent = F.coalesce(F.col("ym") > F.lit(after_ym), F.lit(False))
+    if warehouse.exists(silver):
+        recent_silver = warehouse.read_partitioned(silver, silver_schema).where(recent)
+    else:
+        recent_silver = spark.createDataFrame([], silver_schema)
+    merged_recent = mart.silver_city_sales(recent_silver, feed, bronze_brand, after_ym)
+    warehouse.replace_partitions(silver, merged_recent, ["ym"])
+    merged = warehouse.read_partitioned(silver, silver_schema)
+    gold_schema = mart.gold_city_sales(merged).schema
+    if warehouse.exists(gold):
+        warehouse.replace_partitions(gold, mart.gold_city_sales(merged.where(recent)), ["ym"])
+    else:
+        warehouse.replace_partitions(gold, mart.gold_city_sales(merged), ["ym"])
+    return warehouse.read_partitioned(gold, gold_schema)
 
 
 # ---------------------------------------------------------------- mart refresh

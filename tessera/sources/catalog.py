@@ -56,6 +56,21 @@ class TableFolder:
         df.write.mode("overwrite").parquet(self.path(name))
         return self.read(name)
 
+    def read_partitioned(self, name: str, schema: StructType) -> DataFrame:
+        """A table stored by partition folders, read with its declared ``schema`` (so the
+        partition values keep their declared types) in the declared column order."""
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+
+    def replace_partitions(self, name: str, df: DataFrame, by: list[str]) -> None:
+        """Replaces only the partitions (values of ``by``) that ``df`` holds rows for;
+        other partitions stay as they are (dynamic partition overwrite). A result that
+        reads the table is checkpointed first."""
+        if self.exists(name) and self._reads_itself(df, name):
+            checkpoint_dir(self.spark)
+            df = df.checkpoint(eager=True)
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by)
+         .parquet(self.path(name)))
+
     def create_empty(self, name: str, schema: StructType) -> None:
         """Creates the table with ``schema`` and no rows when it does not exist yet."""
         if not self.exists(name):

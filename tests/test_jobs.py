@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import os
 
 from conftest import rows
@@ -54,3 +55,32 @@ def test_sales_by_user_merges_namesakes_and_drops_orphans(spark):
 def test_clean_statement():
     assert jobs.clean_statement(" select 1 ;; \n") == "select 1"
     assert jobs.clean_statement("select ';' as s;") == "select ';' as s"
+
+
+def test_city_sales_refresh_rewrites_only_recent_months(spark, scratch, tables_dir):
+    from tessera.plans import mart
+    from tessera.sources.tables import read_source
+
+    city_schema = read_source(spark, tables_dir, "fact_ims_city").schema
+    brand_schema = read_source(spark, tables_dir, "dim_brand").schema
+
+    def city_row(ym, amount):
+        values = {"ym": ym, "citycode": "I1", "brandcode": "B1", "defined_mkt": "M", "product": "p",
+                  "imscity_amount": decimal.Decimal(amount), "imscity_qty": decimal.Decimal(1)}
+        return tuple(values.get(f.name) for f in city_schema.fields)
+
+    feed = spark.createDataFrame([city_row("202301", 4), city_row("202401", 5), city_row("202402", 6)], city_schema)
+    brand = spark.createDataFrame([("B1", "brand one")], brand_schema)
+    wh = TableFolder(spark, os.path.join(scratch, "wh"))
+    old = mart.city_sales_source(feed.where("ym = '202301'"), brand, "")
+    wh.replace_partitions("silver_fact_ims_city", old, ["ym"])
+    old_dir = os.path.join(scratch, "wh", "silver_fact_ims_city", "ym=202301")
+    before = {f: os.path.getmtime(os.path.join(old_dir, f)) for f in os.listdir(old_dir)}
+
+    first = jobs.city_sales_refresh(spark, {"fact_ims_city": feed, "dim_brand": brand}, wh, "202312", AS_OF)
+    expected = [("202301", "I1", 4), ("202401", "I1", 5), ("202402", "I1", 6)]
+    assert rows(first.select("ym", "citycode", first["imscity_amount"].cast("int"))) == expected
+    assert {f: os.path.getmtime(os.path.join(old_dir, f)) for f in os.listdir(old_dir)} == before
+
+    again = jobs.city_sales_refresh(spark, {"fact_ims_city": feed, "dim_brand": brand}, wh, "202312", AS_OF)
+    assert rows(again.select("ym", "citycode", again["imscity_amount"].cast("int"))) == expected
