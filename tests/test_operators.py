@@ -198,3 +198,20 @@ def test_column_functions(spark):
                   batch_number(F.lit(dt.datetime(2024, 7, 1, 8, 5, 9)).cast("timestamp_ntz"))).first()
     expected_key = hashlib.md5("202301i1".encode("utf-8")).hexdigest()
     assert tuple(r) == ("202212", "202201", None, expected_key, None, "I1", "NULL", 20240701080509)
+
+
+def test_helper_columns(spark):
+    from tessera.functions.columns import hash_key_delimited, params_from_json, params_to_json, start_of_day
+    from tessera.operators.relational import project
+
+    df = spark.createDataFrame([("ab", "c", dt.datetime(2024, 3, 5, 17, 45))], "a string, b string, ts timestamp_ntz")
+    split = spark.createDataFrame([("a", "bc", None)], "a string, b string, ts timestamp_ntz")
+    k1 = df.select(hash_key_delimited("a", "b")).first()[0]
+    k2 = split.select(hash_key_delimited("a", "b")).first()[0]
+    assert k1 != k2 and df.select(hash_key("a", "b")).first()[0] == split.select(hash_key("a", "b")).first()[0]
+    assert df.select(start_of_day("ts")).first()[0] == dt.datetime(2024, 3, 5)
+    m = df.select(F.create_map(F.lit("--k"), F.col("a")).alias("m"))
+    back = m.select(params_from_json(params_to_json("m")).alias("m")).first()[0]
+    assert back == {"--k": "ab"}
+    out = project(df, {"x": "a", "y": F.upper("b"), "n": None, "one": 1})
+    assert out.columns == ["x", "y", "n", "one"] and tuple(out.first()) == ("ab", "C", None, 1)
