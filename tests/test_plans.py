@@ -29,3 +29,12 @@ def test_scan_reads_only_the_needed_columns(spark, tables_dir):
     plan = _plan(entrypoints.distinct_hospitals_by_brand(spark, tables_dir))
     read_schema = plan[plan.index("ReadSchema:"):].split("\n")[0]
     assert "insid" in read_schema and "amount" not in read_schema and "product" not in read_schema
+
+
+def test_month_cut_is_pushed_to_the_scan(spark, tables_dir):
+    from tessera.plans import mart
+    from tessera.sources.tables import Tables
+
+    t = Tables(spark, tables_dir)
+    plan = _plan(mart.city_sales_source(t.fact_ims_city, t.dim_brand, "202312"))
+    assert "GreaterThan(ym,202312)" in plan
