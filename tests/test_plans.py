@@ -38,3 +38,11 @@ def test_month_cut_is_pushed_to_the_scan(spark, tables_dir):
     t = Tables(spark, tables_dir)
     plan = _plan(mart.city_sales_source(t.fact_ims_city, t.dim_brand, "202312"))
     assert "GreaterThan(ym,202312)" in plan
+
+
+def test_link_models_do_not_rescan_the_facts(spark, tables_dir):
+    for name in ("link_dim_main_mkt", "view_link_ims"):
+        df = getattr(entrypoints, name)(spark, tables_dir)
+        df.write.format("noop").mode("overwrite").save()
+        plan = _plan(df)
+        assert "fact_cpa.parquet" not in plan and "fact_ims_city.parquet" not in plan, name
