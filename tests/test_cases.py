@@ -269,3 +269,15 @@ def test_silver_merge_updates_recent_rows_and_keeps_history(make, spark):
     out = mart.silver_city_sales(target, feed, brand, "202312")
     got = rows(out.select("ym", F.col("imscity_amount").cast("int"), "branddesc"))
     assert got == [("202301", 1, "old"), ("202401", 5, "brand one"), ("202402", 7, "brand one"), (None, 3, "old")]
+
+
+def test_load_audit_keeps_the_last_event_and_lists_failures(spark):
+    events = spark.createDataFrame(
+        [("mart", "step1", 1, _t(1, 1), "Running", "start"), ("mart", "step1", 1, _t(1, 2), "Successful", "done"),
+         ("mart", "step2", 1, _t(1, 3), "Running", "start"), ("mart", "step2", 1, _t(1, 4), "Failed", "boom")],
+        "category_type string, sp_name string, batchno long, event_time timestamp_ntz, status string, "
+        "message string")
+    log, errors = history.load_audit(events)
+    assert rows(log.select("sp_name", "start_timestampt", "end_timestampt", "status", "message")) == [
+        ("step1", _t(1, 1), _t(1, 2), "Successful", "done"), ("step2", _t(1, 3), _t(1, 4), "Failed", "boom")]
+    assert rows(errors.select("sp_name", "error_message")) == [("step2", "boom")]
