@@ -6,16 +6,43 @@ Each function takes the session and the folder that holds ``documents``, ``bench
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, byte_network, repetition, toxicity
+from tessera.llm import byte_bpe, byte_network, decontamination, licenses, personal_data, repetition, toxicity
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document and benchmark text that overlap."""
+    return decontamination.find_overlaps(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document and license that a notice in it names."""
+    return licenses.find_licenses(read(spark, tables_dir, "documents"), licenses.templates(spark))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of the base spans of personal data in each text, their checksum, and all spans."""
+    docs = read(spark, tables_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.fit_spans(docs))
+
+    def named(kind: str) -> Callable[[Column], Column]:
+        return lambda span: F.concat_ws(":", F.lit(kind), span["start"], span["end"])
+
+    def listed(prefix: str) -> Column:
+        return F.concat_ws(",", *(F.transform(f"{prefix}_{kind}", named(kind)) for kind in personal_data.KINDS))
+
+    return found.select("doc_id", *(F.size(f"base_{kind}").cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS),
+                        F.sha2(listed("base"), 256).alias("base_sha256"), listed("all").alias("spans"))
+
+
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and checksum of each text's byte-level BPE ids, and the checksum of what they decode to."""
     ranks = byte_bpe.read_ranks()
