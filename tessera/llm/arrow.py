@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
@@ -13,6 +14,15 @@ from pyspark.sql.types import BinaryType, StructType
 SLICE_ROWS = 2000
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from the folder where the session's process has it."""
+    folder = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    environment = spark.sparkContext.environment
+    known = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if folder not in known:
+        environment["PYTHONPATH"] = os.pathsep.join([folder, *filter(None, known)])
+
+
 def map_texts(docs: DataFrame, work: Callable[[list[bytes | None]], dict], schema: str | StructType,
               id_col: str = "doc_id", text_col: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
     """One output row per document: its id, the ``carry`` columns and what ``work`` returns.
@@ -20,6 +30,7 @@ def map_texts(docs: DataFrame, work: Callable[[list[bytes | None]], dict], schem
     ``work`` gets the bytes of some texts (UTF-8, or a binary column as it is) and returns a
     column of equal length for each name in ``schema``. No other column is read.
     """
+    share_package(docs.sparkSession)
     text = docs[text_col] if isinstance(docs.schema[text_col].dataType, BinaryType) else docs[text_col].cast("string")
     source = docs.select(text.alias("_text"), F.col(id_col), *carry)
     out = StructType(source.schema.fields[1:])

@@ -11,7 +11,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, byte_network, decontamination, licenses, personal_data, repetition, toxicity
+from tessera.llm import (
+    byte_bpe,
+    byte_network,
+    decontamination,
+    licenses,
+    personal_data,
+    repetition,
+    similarity_join,
+    toxicity,
+)
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -66,3 +75,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of each text by the byte network fitted on the labelled documents."""
     docs = read(spark, tables_dir, "documents")
     return byte_network.score_quality(docs, byte_network.fit_quality(docs, read(spark, tables_dir, "labels")))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to and the number of its links."""
+    return similarity_join.similarity_classes(read(spark, tables_dir, "documents"))

@@ -125,3 +125,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     scored = map_texts(docs, lambda texts: {"score": shared.value.scores(texts)}, "score double", id_col, text_col)
     return scored.select(id_col, held_out(id_col).alias("held_out"), "score",
                          (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def keep_civil(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """The documents that score below ``THRESHOLD``, with all columns and repeated rows."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    scored = map_texts(docs, lambda texts: {"_toxicity": shared.value.scores(texts)}, "_toxicity double",
+                       docs.columns[0], text_col, tuple(docs.columns[1:]))
+    return scored.where(F.col("_toxicity") < THRESHOLD).select(*docs.columns)
