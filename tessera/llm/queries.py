@@ -17,6 +17,7 @@ from tessera.llm import (
     decontamination,
     licenses,
     personal_data,
+    repeats,
     repetition,
     similarity_join,
     toxicity,
@@ -80,3 +81,9 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near duplicates that each document belongs to and the number of its links."""
     return similarity_join.similarity_classes(read(spark, tables_dir, "documents"))
+
+
+def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of words that each text loses as repeated passages, and the checksum of the rest."""
+    return repeats.remove_repeats(read(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
