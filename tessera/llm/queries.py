@@ -20,8 +20,10 @@ from tessera.llm import (
     repeats,
     repetition,
     similarity_join,
+    token_files,
     toxicity,
 )
+from tessera.session import scratch_path
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -87,3 +89,10 @@ def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of words that each text loses as repeated passages, and the checksum of the rest."""
     return repeats.remove_repeats(read(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, number and checksum of each text's token ids, as read back from compressed files."""
+    path = scratch_path(spark, "tokens")
+    token_files.write_tokens(read(spark, tables_dir, "documents"), path, token_files.read_tokenizer())
+    return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
