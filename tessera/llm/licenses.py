@@ -94,12 +94,14 @@ def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     start = F.greatest(F.col("at") - F.col("template_at") - slack, F.lit(0))
     around = F.slice("pairs", start + 1, F.size("template") + 2 * slack)
     share = F.size(F.array_intersect("template", around)) / F.size(F.array_distinct("template"))
+    # Alignments that match word for word tell best where the notice starts.
+    aligned = F.get("pairs", F.col("at")) == F.get("template", F.col("template_at"))
     parts = [windows.join(block, "key").select(
-        id_col, "license", F.greatest(F.col("at") - F.col("template_at"), F.lit(0)).alias("first_word"),
+        id_col, "license", F.greatest(F.col("at") - F.col("template_at"), F.lit(0)).alias("first_word"), aligned.alias("aligned"),
         share.alias("containment")).where(F.col("containment") >= min_containment) for block in blocks(keys, "license")]
     if not parts:
         return source.join(marked, F.lit(False)).select(id_col, "license", F.lit(0).alias("first_word"),
                                                         F.lit(0.0).alias("containment"))
-    best = F.max(F.struct("containment", (-F.col("first_word")).alias("before")))
+    best = F.max(F.struct("containment", "aligned", (-F.col("first_word")).alias("before")))
     return reduce(DataFrame.unionByName, parts).groupBy(id_col, "license").agg(best.alias("best")).select(
         id_col, "license", (-F.col("best.before")).alias("first_word"), "best.containment")

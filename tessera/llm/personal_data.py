@@ -62,6 +62,7 @@ CONTEXT = {
 }
 OTHER_CONTEXT = r"(?i)(version|isbn|order|invoice|serial|sku|release|build)\W*(\w+\W+){0,1}$"
 CONTEXT_CHARS = 40
+MAX_SHORT = 8
 LABELERS = ("form", "gazetteer", "context")
 
 
@@ -205,7 +206,9 @@ def _candidates(docs: DataFrame, text_col: str, keep: Callable[[DataFrame], list
 def fit_spans(docs: DataFrame, text_col: str = "text") -> SpanModel:
     """Count the votes on all candidates of the documents and train the classifier on them."""
     found = _candidates(docs, text_col, lambda d: [])
-    ballots = F.concat(*(F.transform(f"{form}_{kind}", ballot(kind, form == "strict"))
+    # Short numbers, which any text is full of, are no candidates.
+    ballots = F.concat(*(F.transform(F.filter(f"{form}_{kind}", lambda match: F.length(match["value"]) > MAX_SHORT),
+                                     ballot(kind, form == "strict"))
                          for kind in KINDS for form in ("strict", "wide")))
     rows = found.select(F.explode(ballots).alias("b")).groupBy("b").count().collect()
     return train(sorted(((ballot.asDict(), count) for ballot, count in rows), key=str))
