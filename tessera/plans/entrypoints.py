@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans import history, mart, reports, views
+from tessera.sources import catalog
 from tessera.sources.tables import Tables
 
 
@@ -49,9 +50,18 @@ def regional_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mart.regional_coverage(t.mapping_rm_province, t.dim_geography, t.dim_territory, t.dim_org)
 
 
+def _stored(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Replaces the mart's table ``name`` below the session's warehouse folder and returns it."""
+    return catalog.TableFolder(spark, f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/mart").replace(name, rows)
+
+
 def dim_report_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five-level reporting line per hospital and brand, as the report filters and secures by
-    it."""
+    it; replaces the mart's table."""
+    return _stored(spark, "dim_report_line", _report_line(spark, tables_dir))
+
+
+def _report_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return mart.report_line_from_sources(t.dim_territory, t.dim_org, t.dim_party, t.mapping_rm_province,
                                          t.dim_geography)
@@ -67,9 +77,9 @@ def territory_with_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def link_dim_ims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """IMS link: each month and IMS city with every product attribute combination reported that
-    month."""
+    month; replaces the mart's table."""
     t = Tables(spark, tables_dir)
-    return mart.link_dim_ims(t.fact_cpa, t.fact_ims_city, _feed_keys(t))
+    return _stored(spark, "link_dim_ims", mart.link_dim_ims(t.fact_cpa, t.fact_ims_city, _feed_keys(t)))
 
 
 def market_scaffold(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,10 +90,15 @@ def market_scaffold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_dim_main_mkt(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The market link (the model stores its distinct reporting-line lookup once)."""
+    """The market link (the model stores its distinct reporting-line lookup once); replaces the
+    mart's table."""
+    return _stored(spark, "link_dim_main_mkt", _market_link(spark, tables_dir))
+
+
+def _market_link(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return mart.link_dim_main_mkt(t.fact_cpa, t.fact_ims_city, t.dim_party, t.dim_geography,
-                                  dim_report_line(spark, tables_dir), _feed_keys(t))
+                                  _report_line(spark, tables_dir), _feed_keys(t))
 
 
 # ------------------------------------------------------------------ views
@@ -214,5 +229,16 @@ def retry_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def failed_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Failed tasks over the task-level log rolled up from the job runs."""
-    return history.failed_tasks(history.task_runs_from_jobs(Tables(spark, tables_dir).fact_job_details))
+    """Tasks whose latest run neither succeeded nor is still running."""
+    return history.failed_tasks(Tables(spark, tables_dir).fact_task_details)
+
+
+def enrich_run_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The job log's runs with the task and pipeline that their job is registered for."""
+    t = Tables(spark, tables_dir)
+    return history.enrich_run_events(t.fact_job_details, t.dim_job, t.dim_task, t.dim_dag)
+
+
+def job_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each job's active parameters as one map."""
+    return history.job_parameters(Tables(spark, tables_dir).dim_job_params)

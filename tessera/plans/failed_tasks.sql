@@ -1,14 +1,5 @@
--- tasks whose latest run (task log rolled up from job runs) is neither RUNNING nor SUCCESS
-WITH t AS (SELECT dag_name, task_name, run_id, min(job_start_date) AS start_date, max(id) AS id,
-                  max(CASE WHEN upper(job_status) IN ('RUNNING', 'STARTING', 'STOPPING', 'WAITING') THEN 1 ELSE 0 END) AS o,
-                  max(CASE WHEN upper(job_status) IN ('FAILED', 'TIMEOUT', 'ERROR') THEN 1 ELSE 0 END) AS f,
-                  min(CASE WHEN upper(job_status) IN ('SUCCEEDED', 'SUCCESS') THEN 1 ELSE 0 END) AS ok,
-                  arg_max(job_status, id) AS last_status
-           FROM fact_job_details WHERE task_name IS NOT NULL GROUP BY dag_name, task_name, run_id),
-s AS (SELECT dag_name, task_name, run_id, start_date, id,
-             CASE WHEN o = 1 THEN 'RUNNING' WHEN f = 1 THEN 'FAILED' WHEN ok = 1 THEN 'SUCCESS' ELSE last_status END AS status
-      FROM t),
-l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY task_name
-                                                  ORDER BY start_date DESC NULLS FIRST, id DESC) AS rn FROM s) x
-      WHERE rn = 1)
-SELECT dag_name, task_name, run_id, start_date, status FROM l WHERE status NOT IN ('RUNNING', 'SUCCESS')
+-- tasks whose latest run is neither RUNNING nor SUCCESS
+WITH latest AS (SELECT *, row_number() OVER (PARTITION BY task_name ORDER BY start_date DESC NULLS FIRST, id DESC) AS place
+                FROM fact_task_details WHERE task_name IS NOT NULL)
+SELECT dag_name, task_name, run_id, start_date, status FROM latest
+WHERE place = 1 AND upper(status) NOT IN ('RUNNING', 'SUCCESS')

@@ -62,30 +62,13 @@ def dag_latest_status(dags: DataFrame, runs: DataFrame, tags: Iterable[str], spl
     return out.select("dag_name", "execution_date", "status", eq_ignore_case("status", "success").alias("passed"))
 
 
-def task_runs_from_jobs(job_runs: DataFrame) -> DataFrame:
-    """Task-level run log rolled up from job runs: one row per (pipeline, task, run id),
-    started at its first job's start, with id the largest job-run id. The status is
-    RUNNING while a job is open, FAILED when a job failed, timed out or erred, SUCCESS
-    when every job succeeded (either spelling), otherwise the latest job's status."""
-    j = job_runs.where(F.col("task_name").isNotNull())
-    st = F.upper(F.col("job_status"))
-    agg = (j.groupBy("dag_name", "task_name", "run_id")
-           .agg(F.min("job_start_date").alias("start_date"), F.max("id").alias("id"),
-                F.max(st.isin(*OPEN_JOB_STATES).cast("int")).alias("_open"),
-                F.max(st.isin(*FAILED_JOB_STATES).cast("int")).alias("_failed"),
-                F.min(F.coalesce(st.isin("SUCCEEDED", "SUCCESS"), F.lit(False)).cast("int")).alias("_ok"),
-                F.max_by(F.col("job_status"), F.col("id")).alias("_last")))
-    status = (F.when(F.col("_open") == 1, F.lit("RUNNING")).when(F.col("_failed") == 1, F.lit("FAILED"))
-              .when(F.col("_ok") == 1, F.lit("SUCCESS")).otherwise(F.col("_last")))
-    return agg.select("id", "dag_name", "task_name", "run_id", "start_date", status.alias("status"))
-
-
 def failed_tasks(task_runs: DataFrame) -> DataFrame:
     """Tasks whose latest run (start descending, NULL first, then larger id) has a status
-    other than RUNNING or SUCCESS (exact; a NULL status is not reported). The pipeline of
+    other than RUNNING or SUCCESS, in any case (a NULL status is not reported). So a task whose
+    retry succeeded is not listed. The pipeline of
     that latest run is reported with it, so filtering by pipeline follows the ranking."""
     latest = latest_per_key(task_runs.where(F.col("task_name").isNotNull()), ["task_name"], "start_date", ["id"])
-    return (latest.where(~F.col("status").isin("RUNNING", "SUCCESS"))
+    return (latest.where(~F.upper("status").isin("RUNNING", "SUCCESS"))
             .select("dag_name", "task_name", "run_id", "start_date", "status"))
 
 
@@ -270,14 +253,16 @@ def supersede_runs(runs: DataFrame, started: DataFrame, as_of) -> DataFrame:
 
 
 def enrich_run_events(events: DataFrame, jobs: DataFrame, tasks: DataFrame, dags: DataFrame) -> DataFrame:
-    """Job-run events turned into log rows carrying their task and pipeline, through the
-    job -> task -> pipeline dimensions (inner joins: an event of an unknown job, task or
-    pipeline yields no row)."""
-    j = jobs.select("job_name", "task_name", "job_type").distinct()
-    t = tasks.select("task_name", "dag_name").distinct()
-    d = dags.select("dag_name").distinct()
-    chain = j.join(t, "task_name").join(d, "dag_name")
-    out = events.join(_small(chain), "job_name", "inner")
+    """Job-run events turned into log rows that carry their task and pipeline, one for each event.
+
+    A job or task registered more than once counts as last registered (greatest id). An event of
+    an unknown job, task or pipeline yields no row.
+    """
+    j = jobs.groupBy("job_name").agg(F.max_by(F.struct("task_name", "job_type"), "job_id").alias("_job"))
+    t = tasks.groupBy("task_name").agg(F.max_by("dag_name", "task_id").alias("dag_name"))
+    chain = (j.select("job_name", "_job.*").join(t, "task_name").join(dags.select("dag_name").distinct(), "dag_name"))
+    out = events.select("id", "job_name", "run_id", "job_start_date", "job_end_date", "job_status").join(
+        _small(chain), "job_name", "inner")
     return out.select("id", "dag_name", "task_name", "job_name", "job_type", "run_id", "job_start_date",
                       "job_end_date", "job_status", F.col("job_start_date").alias("insert_date"),
                       F.coalesce("job_end_date", "job_start_date").alias("last_update_date"))

@@ -9,7 +9,6 @@ sources become temporary views under their names and parameters are bound by nam
 from __future__ import annotations
 
 import datetime as dt
-import traceback
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,9 +84,9 @@ def city_sales_refresh(spark: SparkSession, sources: Mapping[str, DataFrame], wa
 
     Silver and gold are stored by month. The merge key contains the month and the
     increment holds only months after ``after_ym``, so only those months of silver can
-    change: they are merged and rewritten by dynamic partition overwrite, and gold is
-    recomputed for the same months. Earlier months are neither read into the join nor
-    rewritten. A gold table that does not exist yet is built from the whole silver table.
+    change: they are merged and rewritten by dynamic partition overwrite. Earlier months are
+    neither read into the join nor rewritten. Gold, which is small, is totalled from the whole
+    silver table, so it also follows corrections that older months got in other ways.
     """
     snapshot_tables(sources, warehouse, as_of).collect()
     bronze_city = warehouse.read("b_fact_ims_city").select(*mart.CITY_FACT_COLUMNS)
@@ -103,10 +102,7 @@ def city_sales_refresh(spark: SparkSession, sources: Mapping[str, DataFrame], wa
     warehouse.replace_partitions(silver, merged_recent, ["ym"])
     merged = warehouse.read_partitioned(silver, silver_schema)
     gold_schema = mart.gold_city_sales(merged).schema
-    if warehouse.exists(gold):
-        warehouse.replace_partitions(gold, mart.gold_city_sales(merged.where(recent)), ["ym"])
-    else:
-        warehouse.replace_partitions(gold, mart.gold_city_sales(merged), ["ym"])
+    warehouse.replace_partitions(gold, mart.gold_city_sales(merged), ["ym"])
     return warehouse.read_partitioned(gold, gold_schema)
 
 
@@ -142,15 +138,14 @@ def report_mart_refresh(spark: SparkSession, tables: Mapping[str, DataFrame], wa
             warehouse.replace(name, build())
     except Exception as exc:
         status = "Failed"
-        message = f"{type(exc).__name__}: {exc}"[:4000] or traceback.format_exc(limit=1)
+        message = f"{type(exc).__name__}: {exc}"
     end = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     row = _log_row(spark, category, as_of, end, status, message, PROCESS_LOG_SCHEMA)
     row.write.mode("append").parquet(warehouse.path("proccess_log"))
     if status == "Failed":
         _log_row(spark, category, as_of, end, status, message, ERROR_LOG_SCHEMA).write.mode("append").parquet(
             warehouse.path("error_log"))
-    log = warehouse.read("proccess_log")
-    return log.where(F.col("batchno") == batch_number(ts_literal(as_of)))
+    return row
 
 
 def report_views(tables: Mapping[str, DataFrame], national: DataFrame) -> dict[str, DataFrame]:

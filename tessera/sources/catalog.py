@@ -36,7 +36,15 @@ class TableFolder:
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p) and fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS"))
+        if not fs.exists(p):
+            return False
+        # A dynamic partition overwrite leaves no success marker, so data files count too.
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            file = files.next().getPath().getName()
+            if file == "_SUCCESS" or not file.startswith(("_", ".")):
+                return True
+        return False
 
     def read(self, name: str, merge_schema: bool = False) -> DataFrame:
         reader = self.spark.read
@@ -45,7 +53,7 @@ class TableFolder:
         return reader.parquet(self.path(name))
 
     def _reads_itself(self, df: DataFrame, name: str) -> bool:
-        target = self.path(name).replace("file://", "").replace("file:", "")
+        target = self.path(name).replace("file://", "").replace("file:", "") + "/"
         return any(target in f.replace("file://", "").replace("file:", "") for f in df.inputFiles())
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:

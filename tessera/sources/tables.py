@@ -19,7 +19,8 @@ MART_SOURCES = (
     "fact_ims_city",
 )
 
-RUN_LOG_SOURCES = ("dim_dag", "dim_dag_dependence", "fact_dag_details", "fact_job_details")
+RUN_LOG_SOURCES = ("dim_dag", "dim_dag_dependence", "dim_task", "dim_job", "dim_job_params", "fact_dag_details",
+                   "fact_job_details", "fact_task_details")
 
 
 def table_path(root: str, name: str) -> str:

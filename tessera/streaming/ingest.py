@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -133,30 +134,27 @@ def merge_new_fields(known: StructType, found: StructType) -> StructType:
     """``known`` plus the fields of ``found`` it lacks (as text), appended at the end."""
     names = {f.name.lower() for f in known.fields}
     extra = [StructField(f.name, f.dataType, True)
-             for f in found.fields if f.name.lower() not in names and not f.name.startswith("_")]
+             for f in found.fields if f.name.lower() not in names]
     return StructType(list(known.fields) + extra)
 
 
 def learned_schema(spark: SparkSession, landing: str, schema_file: str, base: StructType) -> StructType:
-    """The schema remembered in ``schema_file`` widened by fields of JSON files landed
-    since it was last written (inference reads only files modified after that time)."""
+    """The schema remembered in ``schema_file``, widened by new fields of the landed JSON files.
+
+    All files are looked at, whatever their modification time, as a file may arrive with an old
+    one. A file that can't be read fails the run, so the stream never passes over its fields.
+    """
     saved = _read_text(spark, schema_file)
-    if saved:
-        state = json.loads(saved)
-        known = StructType.fromJson(state["schema"])
-        since = state.get("inferred_until")
-    else:
-        known, since = base, None
-    now = spark.sql("select date_format(current_timestamp(), \"yyyy-MM-dd'T'HH:mm:ss\") as t").first()["t"]
+    known = StructType.fromJson(json.loads(saved)["schema"]) if saved else base
     reader = spark.read.option("recursiveFileLookup", "true").option("primitivesAsString", "true")
-    if since:
-        reader = reader.option("modifiedAfter", since)
     try:
         found = reader.json(landing).schema
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # raised for a folder without files
+            raise
         found = StructType([])
-    widened = merge_new_fields(known, found)
-    _write_text(spark, schema_file, json.dumps({"schema": widened.jsonValue(), "inferred_until": now}))
+    widened = merge_new_fields(known, StructType([f for f in found.fields if f.name != "_corrupt_record"]))
+    _write_text(spark, schema_file, json.dumps({"schema": widened.jsonValue()}))
     return widened
 
 

@@ -9,7 +9,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows, sort_key
+from table_rows import rows, sort_key
 from tessera.plans import history, mart, views
 from tessera.sources.tables import read_source
 

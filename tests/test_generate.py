@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import rows
+from table_rows import rows
 from tessera.plans import generate
 from tessera.sources.tables import Tables
 

@@ -6,7 +6,7 @@ import datetime as dt
 import decimal
 import os
 
-from conftest import rows
+from table_rows import rows
 from tessera.plans import jobs
 from tessera.sources.catalog import TableFolder
 

@@ -8,7 +8,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows, sort_key
+from table_rows import rows, sort_key
 from tessera.functions.columns import access_code, batch_number, hash_key, shift_month
 from tessera.operators.lineage import DepthLimitExceeded, downstream_edges
 from tessera.operators.maintenance import assign_ids, delete_keys, update_latest, update_where, upsert

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import rows
+from table_rows import rows
 from tessera.plans import mart
 from tessera.sources.tables import Tables
 

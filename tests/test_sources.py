@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from conftest import rows
+from table_rows import rows
 from tessera.sources import catalog, discovery, files, jdbc, seed
 
 AWKWARD = "txt string, amount decimal(38,16), ts timestamp_ntz"
@@ -30,11 +30,12 @@ AWKWARD_ROWS = [
 def test_csv_export_writes_n_files_and_reads_back_exactly(spark, scratch):
     df = spark.createDataFrame(AWKWARD_ROWS * 3, AWKWARD)
     path = os.path.join(scratch, "out")
-    files.write_csv(df, path, n_files=3)
+    dialect = files.CsvDialect(multi_line=True)  # some values hold line breaks
+    files.write_csv(df, path, n_files=3, dialect=dialect)
     data_files = glob.glob(os.path.join(path, "*.csv"))
     assert len(data_files) == 3
     assert not [p for p in glob.glob(os.path.join(path, "*")) if os.path.isdir(p)]
-    back = files.read_csv(spark, path, df.schema, recursive=False)
+    back = files.read_csv(spark, path, df.schema, dialect, recursive=False)
     assert rows(back) == rows(df)
 
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import rows
+from table_rows import rows
 from tessera.plans import jobs
 from tessera.sources import files
 from tessera.streaming import ingest
