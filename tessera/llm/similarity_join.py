@@ -31,6 +31,8 @@ SMALL_BRANCH = 12
 # Candidates whose signatures agree this far below the threshold are not verified; a pair at the
 # threshold falls below by chance about once in a million.
 SLACK = 0.2
+# Keys, of eight bytes each, that are broadcast at most; more are joined by a shuffle.
+BROADCAST_KEYS = 1_000_000
 # Pairs of texts that one step of the verification holds.
 PAIR_ROWS = 500
 
@@ -87,7 +89,12 @@ def _sign(texts: list[bytes | None]) -> dict[str, list]:
 
 def _candidates(nodes: DataFrame) -> DataFrame:
     """Pairs ``a`` < ``b`` of nodes that share a branch of the forest and have similar signatures."""
-    places = nodes.select(F.explode("keys").alias("key"), F.struct("node", "sketch").alias("own"))
+    # Most branches hold one node. Only keys are shuffled to find the others.
+    crowded = stored(nodes.select(F.explode("keys").alias("key")).groupBy("key").count().where("count > 1").select("key"))
+    if crowded.count() <= BROADCAST_KEYS:
+        crowded = F.broadcast(crowded)
+    places = nodes.select(F.explode("keys").alias("key"), "node", "sketch").join(crowded, "key").select(
+        "key", F.struct("node", "sketch").alias("own"))
     branches = places.groupBy("key").agg(F.count("*").alias("size"), F.min("own").alias("first")).where("size > 1")
     shared = places.join(branches, "key")
     small = shared.where(F.col("size") <= SMALL_BRANCH).groupBy("key").agg(F.collect_list("own").alias("all"))
