@@ -58,19 +58,22 @@ def pairs(words: Column) -> Column:
                                                 lambda a, b: F.xxhash64(a, b))).otherwise(F.array().cast("array<bigint>"))
 
 
-def bands(hashes: str, at: Column) -> Column:
-    """The bands of the window whose first pair is at ``at``.
+CONSTANTS = [((number + 1) * GOLDEN + (1 << 63)) % (1 << 64) - (1 << 63) for number in range(BANDS * ROWS)]
+
+
+def with_bands(windows: DataFrame, hashes: str) -> DataFrame:
+    """A row for each band of the windows whose first pair is at ``at``, with the band's ``key``.
 
     Each MinHash function orders the pairs' hashes by their exclusive-or with its own constant.
+    Bands are rows, not columns, so the generated code stays small enough to be compiled.
     """
-    def constant(number: int) -> Column:
-        value = (number + 1) * GOLDEN % (1 << 64)
-        return F.lit(value - (1 << 64) if value >= 1 << 63 else value)
-
-    def smallest(number: int) -> Column:
-        return F.least(*(F.col(hashes)[at + i].bitwiseXOR(constant(number)) for i in range(WINDOW - 1)))
+    def smallest(row: int) -> Column:
+        return F.least(*(F.col(hashes)[F.col("at") + i].bitwiseXOR(F.col(f"band.c{row}")) for i in range(WINDOW - 1)))
 
-    return F.array(*(F.xxhash64(F.lit(band), *(smallest(band * ROWS + row) for row in range(ROWS))) for band in range(BANDS)))
+    numbered = F.array(*(F.struct(F.lit(band).alias("number"), *(
+        F.lit(CONSTANTS[band * ROWS + row]).cast("long").alias(f"c{row}") for row in range(ROWS))) for band in range(BANDS)))
+    return windows.select("*", F.explode(numbered).alias("band")).withColumn(
+        "key", F.xxhash64("band.number", *(smallest(row) for row in range(ROWS)))).drop("band")
 
 
 def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -84,11 +87,9 @@ def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     """
     marked = known.select("license", pairs(word_hashes(F.col("text"))).alias("template")).where(
         F.size("template") >= WINDOW - 1).distinct()
-    keys = with_positions(marked, "template", WINDOW - 1).select(
-        "license", "template", F.col("at").alias("template_at"),
-        F.explode(F.array_distinct(bands("template", F.col("at")))).alias("key"))
+    keys = with_bands(with_positions(marked, "template", WINDOW - 1), "template").withColumnRenamed("at", "template_at")
     source = docs.select(F.col(id_col), pairs(word_hashes(F.col(text_col))).alias("pairs"))
-    windows = with_positions(source, "pairs", WINDOW - 1).select("*", F.explode(bands("pairs", F.col("at"))).alias("key"))
+    windows = with_bands(with_positions(source, "pairs", WINDOW - 1), "pairs")
 
     slack = F.ceil(F.size("template") * 0.1).cast("int")
     start = F.greatest(F.col("at") - F.col("template_at") - slack, F.lit(0))
