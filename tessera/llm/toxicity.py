@@ -76,7 +76,9 @@ def present(texts: list[bytes | None], number: np.ndarray | None = None) -> tupl
         if pairs:
             found.append(np.unique(np.concatenate(pairs)))
     both = np.concatenate(found)
-    return both >> BUCKET_BITS, both & (1 << BUCKET_BITS) - 1
+    rows = both >> BUCKET_BITS
+    both &= (1 << BUCKET_BITS) - 1
+    return rows, both
 
 
 def fit(texts: list[bytes], labels: list[int], steps: int = 150) -> ToxicityModel:
@@ -100,11 +102,10 @@ def fit(texts: list[bytes], labels: list[int], steps: int = 150) -> ToxicityMode
     number[chosen] = np.arange(1, len(chosen) + 1)
     scale = np.concatenate([[0.0], ratio[chosen]])
     rows, features = present(texts, number)
-    value = scale[features]
     weight, bias, first, second = np.zeros(len(scale)), np.log(size / (len(label) - size)), 0.0, 0.0
     for step in range(1, steps + 1):
-        wrong = sigmoid(bias + np.bincount(rows, weight[features] * value, len(label))) - label
-        gradient = np.append(np.bincount(features, wrong[rows] * value, len(scale)) + 0.05 * weight, wrong.sum()) / len(label)
+        wrong = sigmoid(bias + np.bincount(rows, (weight * scale)[features], len(label))) - label
+        gradient = np.append(scale * np.bincount(features, wrong[rows], len(scale)) + 0.05 * weight, wrong.sum()) / len(label)
         first, second = 0.9 * first + 0.1 * gradient, 0.99 * second + 0.01 * gradient ** 2
         move = 0.04 * first / (1 - 0.9 ** step) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-6)
         weight, bias = weight - move[:-1], bias - move[-1]
