@@ -12,10 +12,18 @@ from pyspark.sql.types import BinaryType, StructType
 
 # Rows handed to a function at once; long texts make a batch larger, never shorter texts.
 SLICE_ROWS = 2000
+# Bytes of an Arrow batch. Texts are long, and executor and worker each hold a batch of every task.
+BATCH_BYTES = 6 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def share_package(spark: SparkSession) -> None:
-    """Let Python workers import this package from the folder where the session's process has it."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package from the folder where the session's process has it.
+
+    Also bounds the session's Arrow batches to ``BATCH_BYTES``, unless the session sets its own bound.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
     folder = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     environment = spark.sparkContext.environment
     known = environment.get("PYTHONPATH", "").split(os.pathsep)
@@ -30,7 +38,7 @@ def map_texts(docs: DataFrame, work: Callable[[list[bytes | None]], dict], schem
     ``work`` gets the bytes of some texts (UTF-8, or a binary column as it is) and returns a
     column of equal length for each name in ``schema``. No other column is read.
     """
-    share_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     text = docs[text_col] if isinstance(docs.schema[text_col].dataType, BinaryType) else docs[text_col].cast("string")
     source = docs.select(text.alias("_text"), F.col(id_col), *carry)
     out = StructType(source.schema.fields[1:])

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tessera.llm.arrow import share_package
+from tessera.llm.arrow import prepare_workers
 from tessera.llm.words import GROUP_BYTES, grouped, split_words
 
 PASSAGE = 35
@@ -121,7 +121,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     more, in other texts or the same one, goes. Returns the id, ``n_words``, ``n_removed`` and
     ``kept`` (UTF-8 of the remaining words, joined by one space). NULL and empty texts have no words.
     """
-    share_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     text = docs[text_col].cast("string")
     total = docs.select(F.sum(F.octet_length(text))).first()[0] or 0
     batches = int(total // BATCH_BYTES) + 1

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.arrow import map_texts, share_package
+from tessera.llm.arrow import map_texts, prepare_workers
 from tessera.llm.components import components, stored
 from tessera.llm.native import BLOCK_ROWS
 from tessera.llm.words import grouped, mix, split_words
@@ -109,7 +109,7 @@ def _candidates(nodes: DataFrame) -> DataFrame:
                 p, q = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for i in (2, 3))
                 yield batch.select(["a", "b"]).filter(pa.array((p == q).mean(1) >= MIN_SIMILARITY - SLACK))
 
-    share_package(nodes.sparkSession)
+    prepare_workers(nodes.sparkSession)
     return pairs.mapInArrow(alike, "a binary, b binary").distinct()
 
 

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tessera.llm import range_coder
-from tessera.llm.arrow import share_package
+from tessera.llm.arrow import prepare_workers
 from tessera.llm.words import grouped, split_words
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 # Texts of one row: about as many bytes, whose blocks are coded side by side.
-RUN_BYTES = 6 << 20
+RUN_BYTES = 8 << 20
 # Encoded words that a process remembers.
 KNOWN_WORDS = 1_000_000
 
@@ -106,7 +106,7 @@ def write_tokens(docs: DataFrame, path: str, definition: str, id_col: str = "doc
     ``END_ID`` follows each text; a NULL or empty text has it alone. NULL ids come first, and rows
     that share an id stand in a fixed order.
     """
-    share_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     schema = StructType.fromDDL("part int, run int, ids array<long>, lengths array<int>, blocks array<binary>, checksums array<long>")
     schema["ids"].dataType = ArrayType(docs.schema[id_col].dataType)
@@ -136,7 +136,7 @@ def write_tokens(docs: DataFrame, path: str, definition: str, id_col: str = "doc
 def read_tokens(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:
     """The documents of a written folder: id, ``start`` (ids of all documents before), ``n_tokens``
     and ``tokens`` (little-endian unsigned 32-bit integers, packed). Damaged blocks raise an error."""
-    share_package(spark)
+    prepare_workers(spark)
     files = spark.read.parquet(path)
     sizes = files.select("part", "run", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b).alias("size"))
     parts = sizes.groupBy("part").agg(F.sum("size").alias("size"))
