@@ -6,7 +6,8 @@ the others, and all blocks are coded side by side as lanes of numpy arrays.
 An id is coded as one symbol, followed by plain bits if needed: it is what last followed the same
 two ids (order 2), what last followed the same id (order 1), the id seen two places before
 (order 0), or an escape for its number of bits. The chance of each symbol mixes two adaptive
-counts: one for the whole block, and one for the symbol before.
+counts: one for the whole block, and one for the kind of symbol before. Chances are renewed every
+``RENEWAL`` ids.
 """
 
 from __future__ import annotations
@@ -15,78 +16,66 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 4096
-SLOTS = 4096
+BLOCK_IDS = 2048
+SLOT_BITS = 12
 PREDICTED = 3
 SYMBOLS = PREDICTED + 17
-STEP = 24
-LIMIT = 30_000
-TOP, WORD = np.uint64(1 << 48), np.uint64(1 << 16)
+RENEWAL = 64
+# The chances of all symbols add up to 2**CHANCE_BITS. The counts by kind weigh more in the mix.
+CHANCE_BITS = 12
+OWN_WEIGHT = 6
+# An interval below SMALL gives off its top 32 of 63 bits.
 U = np.uint64
+TOP_BITS, SMALL, WORD = U(31), U(1 << 31), U(32)
+# Plain bits after each symbol, and the value they are added to.
+EXTRA_BITS = np.maximum(np.arange(SYMBOLS) - PREDICTED - 1, 0).astype(U)
+ESCAPE_BASE = np.where(np.arange(SYMBOLS) > PREDICTED, 1 << EXTRA_BITS.astype(np.int64), 0).astype(np.uint32)
+# The symbol before matters by its kind: each prediction, or an escape for a short, middling or long number.
+KIND = np.array([0, 1, 2, *np.digitize(np.arange(17), (9, 13)) + 3])
+KINDS = 6
+BIT_LENGTH = np.frexp(np.arange(1 << 16, dtype=np.float64))[1].astype(np.uint8)
 
 
 class Model:
-    """Counts and predicted ids of all lanes."""
+    """Predicted ids and chances of the symbols in all lanes."""
 
     def __init__(self, lanes: int) -> None:
         self.lane = np.arange(lanes)
-        self.after_one = np.zeros((lanes, SLOTS), np.uint16)
-        self.after_two = np.zeros((lanes, SLOTS), np.uint16)
-        self.counts = np.ones((lanes, SYMBOLS), np.int32)
-        self.by_last = np.ones((lanes, SYMBOLS, SYMBOLS), np.int32)
-        self.last = np.zeros(lanes, np.int64)
-        self.one = self.two = np.zeros(lanes, np.int64)
-
-    def predict(self) -> tuple[np.ndarray, np.ndarray]:
-        """The three predicted ids and the cumulative counts of the symbols."""
-        self.slot_one = self.one * 40503 % 65521 % SLOTS
-        self.slot_two = (self.one * 40503 + self.two * 30011) % 65521 % SLOTS
-        ids = np.stack([self.after_two[self.lane, self.slot_two], self.after_one[self.lane, self.slot_one], self.two])
-        return ids, np.cumsum(self.counts + self.by_last[self.lane, self.last], 1, np.int32)
+        self.slots = self.lane << SLOT_BITS
+        self.after_one, self.after_two = np.zeros((2, lanes << SLOT_BITS), np.uint16)
+        self.one, self.two = np.zeros((2, lanes), np.uint32)
+        self.counts = np.zeros(lanes * KINDS * SYMBOLS, np.uint32)
+        self.seen = np.zeros((RENEWAL, lanes), np.int64)
+        self.rows = self.lane * KINDS
+        self.last, self.step = np.zeros(lanes, np.int64), 0
+        self.renew()
+
+    def renew(self) -> None:
+        """Chances as sums: those of the symbols before each one, for each kind of symbol that may precede."""
+        by_last = self.counts.reshape(-1, KINDS, SYMBOLS)
+        mixed = np.cumsum(OWN_WEIGHT * by_last + by_last.sum(1, dtype=np.uint32)[:, None] + np.uint32(1), 2, dtype=np.uint32)
+        spare = np.uint32((1 << CHANCE_BITS) - SYMBOLS)
+        # Every symbol keeps a chance of at least one unit.
+        self.sums = np.zeros((*mixed.shape[:2], SYMBOLS + 1), np.uint16)
+        self.sums[:, :, 1:] = mixed * spare // mixed[:, :, -1:] + np.arange(1, SYMBOLS + 1, dtype=np.uint32)
+        self.flat = self.sums.ravel()
+
+    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids predicted by orders 2, 1 and 0."""
+        mixed = self.one * np.uint32(0x9E3779B1)
+        shift = np.uint32(32 - SLOT_BITS)
+        self.slot_one = self.slots + (mixed >> shift)
+        self.slot_two = self.slots + ((mixed ^ self.two) * np.uint32(0x85EBCA6B) >> shift)
+        return self.after_two.take(self.slot_two), self.after_one.take(self.slot_one), self.two
 
     def update(self, ids: np.ndarray, symbol: np.ndarray) -> None:
-        self.after_one[self.lane, self.slot_one] = ids
-        self.after_two[self.lane, self.slot_two] = ids
-        for table, at in ((self.counts, (self.lane, symbol)), (self.by_last, (self.lane, self.last, symbol))):
-            table[at] += STEP
-        full = np.flatnonzero(self.counts[self.lane, symbol] > LIMIT)
-        if len(full):
-            self.counts[full] = self.counts[full] + 1 >> 1
-            self.by_last[full] = self.by_last[full] + 1 >> 1
-        self.last, self.two, self.one = symbol, self.one, ids
-
-
-def bit_lengths(ids: np.ndarray) -> np.ndarray:
-    return np.frexp(ids.astype(np.float64))[1].astype(np.int64)
-
-
-class Range:
-    """Interval of each lane: ``low`` and ``size``, below 2**48. Settled 16-bit words leave at the top."""
-
-    def __init__(self, lanes: int) -> None:
-        self.low, self.size = np.zeros(lanes, U), np.full(lanes, TOP - U(1), U)
-
-    def narrow(self, start: np.ndarray, width: np.ndarray, unit: np.ndarray) -> None:
-        self.low = self.low + unit * start.astype(U)
-        self.size = unit * width.astype(U)
-
-    def settled(self) -> np.ndarray:
-        """Lanes whose top word is final; an interval that grew too small is cut to make it so."""
-        small = self.size < U(1 << 24)
-        settled = (self.low ^ (self.low + self.size)) < U(1 << 32)
-        cut = np.flatnonzero(small & ~settled)
-        if len(cut):
-            edge = (self.low[cut] | U((1 << 32) - 1)) - self.low[cut]
-            # The larger side of the word boundary within the interval is kept.
-            above = self.size[cut] - edge > edge
-            self.low[cut] = np.where(above, self.low[cut] + edge + U(1), self.low[cut])
-            self.size[cut] = np.where(above, self.size[cut] - edge - U(1), edge)
-            settled[cut] = True
-        return np.flatnonzero(settled)
-
-    def shift(self, lanes: np.ndarray) -> None:
-        self.low[lanes] = (self.low[lanes] << U(16)) & (TOP - U(1))
-        self.size[lanes] = self.size[lanes] << U(16)
+        self.after_one[self.slot_one] = self.after_two[self.slot_two] = ids
+        self.two, self.one = self.one, ids
+        self.seen[self.step % RENEWAL] = (self.rows + self.last) * SYMBOLS + symbol
+        self.last, self.step = KIND.take(symbol), self.step + 1
+        if self.step % RENEWAL == 0:
+            self.counts += np.bincount(self.seen.ravel(), minlength=len(self.counts)).astype(np.uint32)
+            self.renew()
 
 
 def encode(ids: np.ndarray) -> tuple[list[bytes], list[int]]:
@@ -94,38 +83,36 @@ def encode(ids: np.ndarray) -> tuple[list[bytes], list[int]]:
     count = -(-len(ids) // BLOCK_IDS)
     if not count:
         return [], []
-    table = np.zeros((count, BLOCK_IDS), np.int64)
+    table = np.zeros((count, BLOCK_IDS), np.uint32)
     table.ravel()[:len(ids)] = ids
-    model, interval = Model(count), Range(count)
-    words, used = np.zeros((count, 3 * BLOCK_IDS + 8), np.uint16), np.zeros(count, np.int64)
-
-    def flush() -> None:
-        lanes = interval.settled()
-        while len(lanes):
-            words[lanes, used[lanes]] = interval.low[lanes] >> U(32)
-            used[lanes] += 1
-            interval.shift(lanes)
-            lanes = interval.settled()
-
-    for step in range(BLOCK_IDS):
-        now = table[:, step]
-        guesses, sums = model.predict()
-        symbol = PREDICTED + bit_lengths(now)
-        for k in range(PREDICTED - 1, -1, -1):
-            symbol = np.where(guesses[k] == now, k, symbol)
-        high = sums[model.lane, symbol]
-        low = np.where(symbol > 0, sums[model.lane, symbol - 1], 0)
-        interval.narrow(low, high - low, interval.size // sums[:, -1].astype(U))
-        flush()
-        bits = np.maximum(symbol - PREDICTED - 1, 0)
-        if bits.any():
-            interval.narrow(now & (1 << bits) - 1, np.ones(count, np.int64), interval.size >> bits.astype(U))
-            flush()
+    table = np.ascontiguousarray(table.T)
+    model = Model(count)
+    low, size = np.zeros(count, U), np.full(count, (1 << 63) - 1, U)
+    words, used = np.zeros((count, BLOCK_IDS + 2), U), np.zeros(count, np.int64)
+    for now in table:
+        two, one, zero = model.predict()
+        symbol = np.where(two == now, 0, np.where(one == now, 1, np.where(zero == now, 2, PREDICTED + BIT_LENGTH.take(now))))
+        at = (model.rows + model.last) * (SYMBOLS + 1) + symbol
+        start = model.flat.take(at)
+        unit = size >> U(CHANCE_BITS)
+        low += unit * start
+        size = unit * (model.flat.take(at + 1) - start)
+        size >>= EXTRA_BITS.take(symbol)
+        low += size * np.where(symbol > PREDICTED, now - ESCAPE_BASE.take(symbol), 0).astype(U)
+        full = np.flatnonzero(size < SMALL)
+        words[full, used[full]] = low[full] >> TOP_BITS
+        used[full] += 1
+        low[full] = (low[full] & (SMALL - U(1))) << WORD
+        size[full] <<= WORD
         model.update(now, symbol)
-    for shift in (32, 16, 0):  # any value of the interval ends the block; its middle needs three words
-        words[model.lane, used] = (interval.low + (interval.size >> U(1))) >> U(shift) & (WORD - U(1))
-        used += 1
-    blocks = [row[:n].astype("<u2").tobytes() for row, n in zip(words, used)]
+    words[model.lane, used] = low >> TOP_BITS
+    words[model.lane, used + 1] = (low & (SMALL - U(1))) << U(1)
+    carry = words >> WORD
+    while carry.any():  # a sum that passed 32 bits belongs to the word before
+        words &= U((1 << 32) - 1)
+        words[:, :-1] += carry[:, 1:]
+        carry = words >> WORD
+    blocks = [row[:n + 2].astype("<u4").tobytes() for row, n in zip(words, used)]
     return blocks, [zlib.crc32(ids[at:at + BLOCK_IDS].astype("<u4").tobytes()) for at in range(0, len(ids), BLOCK_IDS)]
 
 
@@ -134,41 +121,40 @@ def decode(blocks: list[bytes], checksums: list[int], length: int) -> np.ndarray
     count = len(blocks)
     if not count:
         return np.zeros(0, np.uint32)
-    words = np.zeros((count, max(map(len, blocks)) // 2 + 4), U)
+    words = np.zeros((count, max(BLOCK_IDS, *(len(block) // 4 for block in blocks)) + 4), U)
     for row, block in zip(words, blocks):
-        row[:len(block) // 2] = np.frombuffer(block, "<u2")
-    table = np.zeros((count, BLOCK_IDS), np.int64)
-    model, interval = Model(count), Range(count)
-    code, used = words[:, 0] << U(32) | words[:, 1] << U(16) | words[:, 2], np.full(count, 3)
-
-    def fill() -> None:
-        lanes = interval.settled()
-        while len(lanes):
-            code[lanes] = (code[lanes] << U(16)) & (TOP - U(1)) | words[lanes, np.minimum(used[lanes], words.shape[1] - 1)]
-            used[lanes] += 1
-            interval.shift(lanes)
-            lanes = interval.settled()
-
+        row[:len(block) // 4] = np.frombuffer(block, "<u4", len(block) // 4)
+    table = np.zeros((BLOCK_IDS, count), np.uint32)
+    model = Model(count)
+    # ``code`` is the distance from the interval's start; the next word's lowest bit waits in ``used``.
+    bits = words[:, :-1] << TOP_BITS | words[:, 1:] >> U(1)
+    code, used, size = bits[:, 0].copy(), np.zeros(count, np.int64), np.full(count, (1 << 63) - 1, U)
     for step in range(BLOCK_IDS):
-        guesses, sums = model.predict()
-        unit = interval.size // sums[:, -1].astype(U)
-        value = np.minimum((code - interval.low) // unit, sums[:, -1].astype(U) - U(1)).astype(np.int64)
-        symbol = np.minimum((sums <= value[:, None]).sum(1), SYMBOLS - 1)
-        high = sums[model.lane, symbol]
-        low = np.where(symbol > 0, sums[model.lane, symbol - 1], 0)
-        interval.narrow(low, high - low, unit)
-        fill()
-        now = np.where(symbol < PREDICTED, guesses[np.minimum(symbol, PREDICTED - 1), model.lane], 0).astype(np.int64)
-        bits, rest = np.maximum(symbol - PREDICTED - 1, 0), 0
-        if bits.any():
-            unit = interval.size >> bits.astype(U)
-            rest = np.minimum(((code - interval.low) // unit).astype(np.int64), (1 << bits) - 1)
-            interval.narrow(rest, np.ones(count, np.int64), unit)
-            fill()
-        now = np.where(symbol > PREDICTED, (1 << bits) + rest, now)
-        table[:, step] = now
+        two, one, zero = model.predict()
+        unit = size >> U(CHANCE_BITS)
+        value = np.minimum(code // unit, U((1 << CHANCE_BITS) - 1)).astype(np.uint16)
+        row = (model.rows + model.last) * (SYMBOLS + 1)
+        symbol = np.zeros(count, np.int64)
+        for jump in (16, 8, 4, 2, 1):  # binary search for the last sum that is not above the value
+            ahead = np.minimum(symbol + jump, SYMBOLS)
+            symbol = np.where(model.flat.take(row + ahead) <= value, ahead, symbol)
+        start = model.flat.take(row + symbol)
+        code -= unit * start
+        size = unit * (model.flat.take(row + symbol + 1) - start)
+        size >>= EXTRA_BITS.take(symbol)
+        rest = code // size
+        rest[symbol <= PREDICTED] = 0
+        code -= rest * size
+        now = np.where(symbol == 0, two, np.where(symbol == 1, one, np.where(
+            symbol == 2, zero, ESCAPE_BASE.take(symbol) + rest.astype(np.uint32)))) & np.uint32(0xFFFF)
+        table[step] = now
+        full = np.flatnonzero(size < SMALL)
+        used[full] += 1
+        # The lowest 31 bits of the window are known; 32 new ones follow.
+        code[full] = (code[full] << WORD) + (bits[full, used[full]] & U((1 << 32) - 1))
+        size[full] <<= WORD
         model.update(now, symbol)
-    ids = table.ravel()[:length].astype("<u4")
+    ids = np.ascontiguousarray(table.T).ravel()[:length].astype("<u4")
     if [zlib.crc32(ids[at:at + BLOCK_IDS].tobytes()) for at in range(0, length, BLOCK_IDS)] != list(checksums):
         raise ValueError("a block of token ids does not match its checksum")
     return ids

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,31 @@ RUN_BYTES = 8 << 20
 # Encoded words that a process remembers.
 KNOWN_WORDS = 1_000_000
 
+BYTES = np.arange(256)
+CAPITAL = (BYTES >= 65) & (BYTES <= 90)
+LETTER = CAPITAL | (BYTES >= 97) & (BYTES <= 122)
+DIGIT = (BYTES >= 48) & (BYTES <= 57)
+MARK = (BYTES > 32) & (BYTES < 127) & ~LETTER & ~DIGIT
+# A mark before a letter ends there, but an apostrophe may start an ending such as 's.
+ENDING_MARK = MARK & (BYTES != 39)
+
+
+def plain_words(text: bytes) -> bytes:
+    """The text in lower case with a space between ASCII letters and marks, so that more words repeat.
+
+    The tokenizer ignores case and parts letters from marks, so the ids stay the same. A capital
+    before a non-ASCII byte stays: it may join an accent that the small letter joins differently.
+    """
+    if len(text) < 2:
+        return text
+    buffer = np.frombuffer(text, np.uint8)
+    now, after = buffer[:-1], buffer[1:]
+    lower = buffer.copy()
+    lower[:-1] += (CAPITAL[now] & (after < 128)).view(np.uint8) << 5
+    letter = LETTER[buffer]
+    cut = letter[:-1] & MARK[after] | ENDING_MARK[now] & letter[1:]
+    return np.insert(lower, np.flatnonzero(cut) + 1, 32).tobytes()
+
 
 class WordEncoder:
     """Encodes texts word by word; the tokenizer never joins what white space separates.
@@ -35,6 +61,8 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # Spark runs a task on each core; threads of the tokenizer's own would only contend.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
@@ -54,7 +82,7 @@ class WordEncoder:
 
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.uint16)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint16)])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in found])])
         self.hashes = np.concatenate([self.hashes, hashes])
         self.order = np.concatenate([self.order, np.arange(len(self.ends) - 1 - len(hashes), len(self.ends) - 1)])
@@ -65,10 +93,12 @@ class WordEncoder:
         """Ids of all texts, each followed by ``END_ID``, and the number of ids of each."""
         if len(self.hashes) > KNOWN_WORDS:
             self.forget()
-        groups = [split_words(run) for _, run in grouped(texts, 1 << 22)]
+        groups = []
         unseen: dict[int, str] = {}
-        for words in groups:
-            hashes, first = np.unique(words.hash, return_index=True)
+        for _, run in grouped(texts, 1 << 22):
+            words = split_words([plain_words(text) for text in run])
+            hashes, first, place = np.unique(words.hash, return_index=True, return_inverse=True)
+            groups.append((words, hashes, place))
             new = self.numbers(hashes) < 0
             for key, at in zip(hashes[new].tolist(), first[new].tolist()):
                 if key not in unseen:
@@ -76,8 +106,8 @@ class WordEncoder:
         if unseen:
             self.learn(np.fromiter(unseen, np.uint64, len(unseen)), list(unseen.values()))
         ids, lengths = [], []
-        for words in groups:
-            number = self.numbers(words.hash)
+        for words, hashes, place in groups:
+            number = self.numbers(hashes)[place]
             size = self.ends[number + 1] - self.ends[number]
             count = len(words.offsets) - 1
             own = np.bincount(words.text, size, count).astype(np.int64) + 1

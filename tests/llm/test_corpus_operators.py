@@ -73,7 +73,8 @@ def test_token_files_hold_all_documents_in_order(spark, scratch):
         assert [r.start for r in rows] == [sum(x.n_tokens for x in rows[:i]) for i in range(len(rows))]
         assert [r.doc_id for r in rows] == sorted((r.doc_id for r in rows), key=lambda i: (i is not None, i))
     encoder = token_files.WordEncoder(definition)
-    for text in ["It's A Test,  really\nÉté 42!", "<|endoftext|> x"]:
+    for text in ["It's A Test,  really\nÉté 42!", "<|endoftext|> x", "ABC***Def,g 'S's x'LL ''T a…,b",
+                 "H\u0331 h\u0331 K\u0301k\u0301 =\u0338 <\u0338a\u0338", "a1B2,3c ΣΑΣ.İ\x1f!"]:
         ids, lengths = encoder.encode([text.encode()])
         assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids + [token_files.END_ID]
         assert lengths.tolist() == [len(ids)]
