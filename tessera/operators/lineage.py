@@ -2,7 +2,8 @@
 
 Spark SQL's recursive CTE keeps duplicates (``UNION ALL``) and caps the depth, so the
 closure is a DataFrame loop: join the frontier to the edges, drop edges already found
-with an anti join, and checkpoint the found set each round so the plan stays small.
+with an anti join, and checkpoint the new edges of each round. Every ``COMPACT_ROUNDS`` rounds
+the edges found so far are written as one set, so the plan stays small.
 The loop stops on an empty frontier, which also ends cycles, and raises at a depth
 limit instead of returning a partial answer.
 """
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 from tessera.session import checkpoint_dir
 
 
+COMPACT_ROUNDS = 16
+
+
 class DepthLimitExceeded(RuntimeError):
     """The traversal did not finish within the allowed number of rounds."""
 
@@ -42,5 +46,7 @@ def downstream_edges(seed: DataFrame, edges: DataFrame, src: str = "dependency_d
         depth += 1
         if depth > max_depth:
             raise DepthLimitExceeded(f"lineage deeper than {max_depth} levels")
-        found = found.unionByName(new).checkpoint(eager=True)
+        found = found.unionByName(new)
+        if depth % COMPACT_ROUNDS == 0:
+            found = found.checkpoint(eager=True)
         frontier = new

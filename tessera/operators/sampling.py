@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.operators.relational import BROADCAST_ROW_LIMIT, has_at_most
+from tessera.operators.relational import BROADCAST_ROW_LIMIT, has_at_most, materialize
 
 
 def draw(seed: int, field: str, i: Column | str, n: Column | int) -> Column:
@@ -29,11 +29,13 @@ def number_rows(dim: DataFrame, order: Sequence[str] | None = None, idx: str = "
     """Numbers rows 0..n-1 in the order of ``order`` (default: every column).
 
     Dimensions are small, but the numbering is still distributed: a range sort, then
-    per-partition counts turned into offsets (one row per partition).
+    per-partition counts turned into offsets (one row per partition). The sorted rows are
+    stored first, so that counting and numbering see the same partitions.
     """
     order = list(order or dim.columns)
     s = dim.sort(*[F.col(c).asc_nulls_first() for c in order]).withColumn("_mid", F.monotonically_increasing_id())
     s = s.withColumn("_pid", F.shiftright("_mid", 33)).withColumn("_row", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+    s = materialize(s)
     counts = s.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
     offs = counts.withColumn("_off", F.coalesce(
         F.sum("_c").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))

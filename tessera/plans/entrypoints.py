@@ -155,7 +155,7 @@ def view_link_market(spark: SparkSession, tables_dir: str) -> DataFrame:
 def period_comparison_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Brand sales per month beside the same month last year and the previous month."""
     t = Tables(spark, tables_dir)
-    return reports.period_comparison_sales(t.fact_cpa, t.fact_ims_city)
+    return reports.period_comparison_sales(t.fact_cpa)
 
 
 def sales_by_report_line(spark: SparkSession, tables_dir: str) -> DataFrame:

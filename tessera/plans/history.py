@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import add_seconds, eq_ignore_case, seconds_between, ts_literal
 from tessera.operators.lineage import downstream_edges
 from tessera.operators.maintenance import assign_ids, delete_keys, update_latest, update_where
-from tessera.operators.relational import BROADCAST_ROW_LIMIT, has_at_most, latest_per_key, rows_at_group_max
+from tessera.operators.relational import BROADCAST_ROW_LIMIT, has_at_most, latest_per_key, materialize, rows_at_group_max
 
 START_SENTINEL = "dag_start"
 STOP_SENTINEL = "dag_stop"
@@ -199,7 +199,7 @@ def retry_candidates(job_runs: DataFrame, limits: DataFrame | None = None,
     per_job = runs.groupBy("job_name").agg(
         F.max_by(F.struct("id", "dag_name", "task_name", "job_status"), F.col("_o")).alias("_latest"),
         F.max(F.when(~F.coalesce(failure, F.lit(False)), F.col("_o"))).alias("_last_ok"))
-    candidates = per_job.where(F.col("_latest.job_status").isin(*FAILED_JOB_STATES))
+    candidates = materialize(per_job.where(F.col("_latest.job_status").isin(*FAILED_JOB_STATES)))
     streak = (runs.select("job_name", "_o")
               .join(candidates.select("job_name", "_last_ok"), "job_name")
               .where(F.col("_last_ok").isNull() | (F.col("_o") > F.col("_last_ok")))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,12 +125,18 @@ def report_mart_refresh(spark: SparkSession, tables: Mapping[str, DataFrame], wa
     on failure, an error-log row). A failed step leaves earlier steps' tables refreshed.
     Returns the process-log row of this run."""
     t = tables
+
+    @cache
+    def keys() -> mart.FeedKeys:
+        return mart.FeedKeys.of(t["fact_cpa"], t["fact_ims_city"], materialize_keys=True)
+
     default_steps: dict[str, Callable[[], DataFrame]] = {
         "dim_report_line": lambda: mart.report_line_from_sources(
             t["dim_territory"], t["dim_org"], t["dim_party"], t["mapping_rm_province"], t["dim_geography"]),
-        "link_dim_ims": lambda: mart.link_dim_ims(t["fact_cpa"], t["fact_ims_city"]),
+        "link_dim_ims": lambda: mart.link_dim_ims(t["fact_cpa"], t["fact_ims_city"], keys()),
         "link_dim_main_mkt": lambda: mart.link_dim_main_mkt(
-            t["fact_cpa"], t["fact_ims_city"], t["dim_party"], t["dim_geography"], warehouse.read("dim_report_line")),
+            t["fact_cpa"], t["fact_ims_city"], t["dim_party"], t["dim_geography"], warehouse.read("dim_report_line"),
+            keys()),
     }
     plan = dict(steps or default_steps)
     status, message = "Successful", REFRESH_DONE_MESSAGE
@@ -153,9 +160,10 @@ def report_views(tables: Mapping[str, DataFrame], national: DataFrame) -> dict[s
     t = tables
     report_line = mart.report_line_from_sources(t["dim_territory"], t["dim_org"], t["dim_party"],
                                                 t["mapping_rm_province"], t["dim_geography"])
-    link_ims = mart.link_dim_ims(t["fact_cpa"], t["fact_ims_city"])
+    keys = mart.FeedKeys.of(t["fact_cpa"], t["fact_ims_city"], materialize_keys=True)
+    link_ims = mart.link_dim_ims(t["fact_cpa"], t["fact_ims_city"], keys)
     link_mkt = mart.link_dim_main_mkt(t["fact_cpa"], t["fact_ims_city"], t["dim_party"], t["dim_geography"],
-                                      report_line)
+                                      report_line, keys)
     return {
         "view_calendar": views.view_calendar(t["fact_cpa"], t["fact_ims_city"]),
         "view_geo": views.view_geo(t["fact_cpa"], t["fact_ims_city"], t["dim_geography"]),

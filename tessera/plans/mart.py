@@ -108,15 +108,17 @@ class FeedKeys:
     Each comes from one column-pruned scan of its fact table, made on first use. With
     ``materialize_keys`` a set is checkpointed to the shared checkpoint folder when first
     used, so the several branches of a link model read the small set instead of scanning
-    the facts again, and a set no model asks for is never computed.
+    the facts again, and a set no model asks for is never computed. Products of the
+    ``national`` IMS feed, if given, count beside those of the city feed.
     """
 
-    def __init__(self, cpa: DataFrame, city: DataFrame, materialize_keys: bool = False):
-        self._cpa, self._city, self._materialize = cpa, city, materialize_keys
+    def __init__(self, cpa: DataFrame, city: DataFrame, materialize_keys: bool = False, national: DataFrame | None = None):
+        self._cpa, self._city, self._materialize, self._national = cpa, city, materialize_keys, national
 
     @classmethod
-    def of(cls, cpa: DataFrame, city: DataFrame, materialize_keys: bool = False) -> FeedKeys:
-        return cls(cpa, city, materialize_keys)
+    def of(cls, cpa: DataFrame, city: DataFrame, materialize_keys: bool = False,
+           national: DataFrame | None = None) -> FeedKeys:
+        return cls(cpa, city, materialize_keys, national)
 
     def _keep(self, df: DataFrame) -> DataFrame:
         return materialize(df) if self._materialize else df
@@ -127,7 +129,10 @@ class FeedKeys:
 
     @cached_property
     def ims(self) -> DataFrame:
-        return self._keep(self._city.select("ym", *IMS_LINK_ATTRS).distinct())
+        feeds = self._city.select("ym", *IMS_LINK_ATTRS)
+        if self._national is not None:
+            feeds = feeds.unionByName(self._national.select("ym", *IMS_LINK_ATTRS))
+        return self._keep(feeds.distinct())
 
     @cached_property
     def ims_city_codes(self) -> DataFrame:
@@ -173,11 +178,13 @@ def ims_month_attributes(keys: FeedKeys) -> DataFrame:
     return _rows_per_month(keys.months(), keys.ims, IMS_LINK_ATTRS)
 
 
-def link_dim_ims(cpa: DataFrame, city: DataFrame, keys: FeedKeys | None = None) -> DataFrame:
+def link_dim_ims(cpa: DataFrame, city: DataFrame, keys: FeedKeys | None = None,
+                 national: DataFrame | None = None) -> DataFrame:
     """IMS link: each month and IMS city (plus sentinel) with every product attribute
     combination of that month. Distinct by construction: distinct month attribute rows
-    times distinct cities, so the large output is never shuffled."""
-    keys = keys or FeedKeys.of(cpa, city, materialize_keys=True)
+    times distinct cities, so the large output is never shuffled. Products that only the
+    ``national`` feed reports are linked too when it is given (here or to ``keys``)."""
+    keys = keys or FeedKeys.of(cpa, city, materialize_keys=True, national=national)
     out = pair_with_all(ims_month_attributes(keys), keys.cities().withColumnRenamed("citycode", "city_code"))
     return out.select("ym", "city_code", F.col("brandcode").alias("brand_code"), "corp", "product", "molecule",
                       "defined_mkt", "focuscompegrp", "manufactory", "flag_aspen", "package", "pack_size",
@@ -240,6 +247,7 @@ def district_reps(assignments: DataFrame) -> DataFrame:
     """District-level groups with one coverage flag, with the representatives covering
     each district, hospital and brand attached again (insid compared null-safe; the
     seller's hospital code is not compared). Repeated rows are kept."""
+    assignments = assignments.where(F.col("flag_terr").isNotNull())  # uncovered sales have no district
     groups = consistent_groups(assignments, DISTRICT_KEYS, "flag_terr").select(*DISTRICT_KEYS)
     reps = assignments.select("ym", "dsm_code", "dsm", "brandcode", "citycode", "provincecode", "insid",
                               "mr_code", "mr", "team")
@@ -310,30 +318,20 @@ def territory_with_facts(territory: DataFrame, org: DataFrame, party: DataFrame,
                          city: DataFrame, geo: DataFrame) -> DataFrame:
     """Territory assignments extended with rows for sales that no territory covers.
 
-    Hospital-fact keys ``(brandcode, citycode, provincecode, insid)`` and city-fact keys
-    ``(brandcode, citycode, provincecode)`` that have a brand (the city facts given a
-    province through the geography places) are full-joined to the assignments; only
-    ``insid`` and ``provincecode`` are coalesced, so fact-only rows keep a NULL city.
+    An uncovered row is a key of the hospital facts ``(brandcode, citycode, provincecode, insid)``
+    or of the city facts ``(brandcode, citycode, provincecode)`` (the province comes from the
+    geography places) that has a brand and matches no assignment. It keeps these columns; all
+    others, ``flag_terr`` included, are NULL.
     """
     a = territory_assignments(territory, org, party)
     places = geography_places(geo).withColumnRenamed("city", "citycode")
     hosp = cpa.where(F.col("brandcode").isNotNull()).select("brandcode", "citycode", "provincecode", "insid").distinct()
     cityf = city.where(F.col("brandcode").isNotNull()).select("brandcode", "citycode").distinct()
     cityf = join_on(cityf, places, ["citycode"], how="left", keep=["provincecode"]).distinct()
-    aa, hh = a.alias("a"), hosp.alias("h")
-    c1 = ((F.col("a.brandcode") == F.col("h.brandcode")) & (F.col("a.citycode") == F.col("h.citycode"))
-          & (F.col("a.provincecode") == F.col("h.provincecode")) & (F.col("a.insid") == F.col("h.insid")))
-    j1 = aa.join(hh, c1, "full_outer").select(
-        *[F.col(f"a.{x}").alias(x) for x in a.columns if x not in ("insid", "provincecode")],
-        F.coalesce(F.col("a.insid"), F.col("h.insid")).alias("insid"),
-        F.coalesce(F.col("a.provincecode"), F.col("h.provincecode")).alias("provincecode"))
-    jj, cc = j1.alias("j"), cityf.alias("c")
-    c2 = ((F.col("j.brandcode") == F.col("c.brandcode")) & (F.col("j.citycode") == F.col("c.citycode"))
-          & (F.col("j.provincecode") == F.col("c.provincecode")))
-    j2 = jj.join(cc, c2, "full_outer").select(
-        *[F.col(f"j.{x}").alias(x) for x in j1.columns if x != "provincecode"],
-        F.coalesce(F.col("j.provincecode"), F.col("c.provincecode")).alias("provincecode"))
-    return j2.select(*a.columns).distinct()
+    place = ["brandcode", "citycode", "provincecode"]
+    uncovered = hosp.join(a, [*place, "insid"], "left_anti").unionByName(
+        cityf.join(a, place, "left_anti"), allowMissingColumns=True).distinct()
+    return a.unionByName(uncovered, allowMissingColumns=True)
 
 
 # ---------------------------------------------------------------- market link

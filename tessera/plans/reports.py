@@ -11,18 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import shift_month
-from tessera.operators.relational import consistent_groups
-from tessera.plans.views import calendar
+from tessera.functions.columns import is_month, shift_month
+from tessera.operators.relational import consistent_groups, materialize
 
 
-def period_comparison_sales(cpa: DataFrame, city: DataFrame) -> DataFrame:
+def period_comparison_sales(cpa: DataFrame) -> DataFrame:
     """Brand sales of each calendar month beside the same month last year (LY) and the
-    previous month (LM), over the distinct sales rows the hospital view serves."""
+    previous month (LM), over the distinct sales rows the hospital view serves. The monthly
+    totals are computed once and stored for the three periods."""
     sales = cpa.drop("provincecode").distinct().where(F.col("brandcode").isNotNull())
-    monthly = sales.groupBy("ym", "brandcode").agg(F.sum("amount").alias("amount"))
-    months = calendar(cpa, city).select("ym")
-    this = monthly.join(months, "ym", "left_semi")
+    monthly = materialize(sales.groupBy("ym", "brandcode").agg(F.sum("amount").alias("amount")))
+    this = monthly.where(is_month("ym"))
     ly = monthly.select(F.col("ym").alias("_ly"), F.col("brandcode").alias("_b1"), F.col("amount").alias("amount_ly"))
     lm = monthly.select(F.col("ym").alias("_lm"), F.col("brandcode").alias("_b2"), F.col("amount").alias("amount_lm"))
     out = (this.withColumn("_ly_ym", shift_month("ym", -12)).withColumn("_lm_ym", shift_month("ym", -1))

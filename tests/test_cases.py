@@ -251,8 +251,19 @@ def test_territory_with_facts_adds_uncovered_sales_keys(make):
     geo = make("dim_geography", [{"provincecode": "P4", "citycode": "C4", "ims_citycode": "I4"}])
     out = mart.territory_with_facts(territory, org, party, cpa, city, geo)
     got = rows(out.select("mr_code", "brandcode", "citycode", "provincecode", "insid"))
-    # the covered sale joins its assignment; uncovered keys keep only hospital and province
-    assert got == [("M1", "B1", "C1", "P1", "H1"), (None, None, None, "P2", "H9"), (None, None, None, "P4", None)]
+    # the covered sale has its assignment only; uncovered keys of both feeds keep brand and place
+    assert got == [("M1", "B1", "C1", "P1", "H1"), (None, "B2", "C2", "P2", "H9"), (None, "B3", "I4", "P4", None)]
+
+
+def test_products_of_the_national_feed_are_linked(make, spark):
+    cpa = make("fact_cpa", [{"ym": "202301"}])
+    product = {name: "x" for name in mart.IMS_LINK_ATTRS}
+    city = make("fact_ims_city", [dict(product, ym="202301", citycode="I1", product="p")])
+    national = make("fact_ims_city", [dict(product, ym="202301", product="q")]).withColumnsRenamed(
+        {"imscity_amount": "imschpa_amount", "imscity_qty": "imschpa_qty"})
+    link = views.view_link_ims(mart.link_dim_ims(cpa, city, national=national))
+    key = views.view_fact_national(national).first().key_chpa
+    assert rows(link.where(F.col("key_chpa") == key).select("ims_product", "ims_citycode")) == [("q", "I1"), ("q", "NoIMSCity")]
 
 
 def test_silver_merge_updates_recent_rows_and_keeps_history(make, spark):

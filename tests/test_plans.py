@@ -46,3 +46,8 @@ def test_link_models_do_not_rescan_the_facts(spark, tables_dir):
         df.write.format("noop").mode("overwrite").save()
         plan = _plan(df)
         assert "fact_cpa.parquet" not in plan and "fact_ims_city.parquet" not in plan, name
+
+
+def test_reports_read_their_log_or_fact_once_for_all_branches(spark, tables_dir):
+    assert "fact_cpa.parquet" not in _plan(entrypoints.period_comparison_sales(spark, tables_dir))
+    assert _plan(entrypoints.retry_candidates(spark, tables_dir)).count("fact_job_details.parquet") <= 1
