@@ -1,11 +1,10 @@
-"""Joins documents whose sets of word 5-grams overlap, with an LSH forest of MinHash signatures.
-
-Texts with the same set collapse into one node first. A tree of the forest orders the nodes by one
-part of their signature, as a trie: nodes under a prefix are candidates for each other. The search
-starts from long prefixes and shortens them until the chance to meet a pair at the threshold
-reaches the target recall. Crowded branches of the trie are linked through their first node and
-searched again under longer prefixes, so the number of candidates stays in proportion to the
-nodes. Every candidate is verified on the full sets.
+"""Joins documents whose sets of word 5-grams overlap, with bands of MinHash signatures.
+
+Texts with the same set collapse into one node first. Nodes that agree in a band of their
+signature share a bucket, and all pairs within a bucket are candidates. Pairs of small buckets are
+rows; a crowded bucket is cut into blocks, and each two blocks are compared in one go, which yields
+numbers of links instead of pairs. A pair is compared only in the first band that it shares. Every
+candidate is verified on the full sets.
 """
 
 from __future__ import annotations
@@ -22,12 +21,15 @@ from tessera.llm.words import grouped, mix, split_words
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-TREES = 12
-LONGEST_PREFIX = 8
-TARGET_RECALL = 0.995
-
-# Under a prefix with at most this many nodes, all pairs are candidates.
-SMALL_BRANCH = 12
+# A pair at the threshold shares none of the bands with probability (1 - 0.8**4)**24, three in a million.
+BANDS = 24
+ROWS = 4
+
+# The pairs of a bucket with at most this many nodes are rows; larger buckets are compared in blocks.
+SMALL_BUCKET = 12
+# Nodes and bytes of text that a block holds on average at most.
+BLOCK_NODES = 500
+BLOCK_BYTES = 2 << 20
 # Candidates whose signatures agree this far below the threshold are not verified; a pair at the
 # threshold falls below by chance about once in a million.
 SLACK = 0.2
@@ -36,17 +38,7 @@ BROADCAST_KEYS = 1_000_000
 # Pairs of texts that one step of the verification holds.
 PAIR_ROWS = 500
 
-FUNCTIONS = mix(np.arange(1, TREES * LONGEST_PREFIX + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-
-
-def prefix_lengths(similarity: float = MIN_SIMILARITY, recall: float = TARGET_RECALL) -> list[int]:
-    """Prefix lengths to search, longest first, down to the first that reaches the recall."""
-    lengths = []
-    for length in range(LONGEST_PREFIX, 0, -1):
-        lengths.append(length)
-        if 1 - (1 - similarity ** length) ** TREES >= recall:
-            break
-    return lengths
+FUNCTIONS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
 def shingle_sets(texts: list[bytes | None]) -> list[np.ndarray]:
@@ -74,56 +66,131 @@ def node_of(shingles: np.ndarray) -> bytes:
 
 
 def _sign(texts: list[bytes | None]) -> dict[str, list]:
-    lengths = prefix_lengths()
     nodes, keys, sketches = [], [], []
     for own in shingle_sets(texts):
         nodes.append(node_of(own))
         values = np.fromiter(((own ^ f).min() for f in FUNCTIONS), np.uint64, len(FUNCTIONS))
-        values = mix(values ^ FUNCTIONS).reshape(TREES, LONGEST_PREFIX)
-        sums = np.cumsum(values * np.arange(1, 2 * LONGEST_PREFIX, 2, dtype=np.uint64), 1, dtype=np.uint64)
-        tree = np.arange(TREES, dtype=np.uint64)
-        keys.append(np.concatenate([mix(sums[:, n - 1] + tree * np.uint64(16) + np.uint64(n)) for n in lengths]).view(np.int64))
+        values = mix(values ^ FUNCTIONS).reshape(BANDS, ROWS)
+        sums = (values * np.arange(1, 2 * ROWS, 2, dtype=np.uint64)).sum(1, dtype=np.uint64)
+        keys.append(mix(sums + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
         sketches.append((values & np.uint64(255)).astype(np.uint8).tobytes())
-    return {"node": nodes, "keys": keys, "sketch": sketches}
-
-
-def _candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of nodes that share a branch of the forest and have similar signatures."""
-    # Most branches hold one node. Only keys are shuffled to find the others.
-    crowded = stored(nodes.select(F.explode("keys").alias("key")).groupBy("key").count().where("count > 1").select("key"))
-    if crowded.count() <= BROADCAST_KEYS:
-        crowded = F.broadcast(crowded)
-    places = nodes.select(F.explode("keys").alias("key"), "node", "sketch").join(crowded, "key").select(
-        "key", F.struct("node", "sketch").alias("own"))
-    branches = places.groupBy("key").agg(F.count("*").alias("size"), F.min("own").alias("first")).where("size > 1")
-    shared = places.join(branches, "key")
-    small = shared.where(F.col("size") <= SMALL_BRANCH).groupBy("key").agg(F.collect_list("own").alias("all"))
-    pairs = small.select("all", F.explode("all").alias("x")).select("x", F.explode("all").alias("y")).union(
-        shared.where(F.col("size") > SMALL_BRANCH).select(F.col("first").alias("x"), F.col("own").alias("y")))
-    pairs = pairs.where(F.col("x.node") < F.col("y.node")).select(
-        F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.sketch").alias("p"), F.col("y.sketch").alias("q"))
+    return {"node": nodes, "keys": keys, "sketch": sketches, "n_bytes": [len(text or b"") for text in texts]}
+
+
+def _candidates(x_keys: np.ndarray, y_keys: np.ndarray, x_sketch: np.ndarray, y_sketch: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Which pairs of a bucket are to be verified: it is the first they share, and their signatures are similar."""
+    same = x_keys == y_keys
+    first = np.take_along_axis(np.broadcast_to(y_keys, same.shape), same.argmax(1)[:, None], 1)[:, 0]
+    return (first == key) & ((x_sketch == y_sketch).mean(1) >= MIN_SIMILARITY - SLACK)
+
+
+def _matrix(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """A column of lists or binary values of equal length as rows of numbers."""
+    if pa.types.is_binary(column.type):
+        return np.frombuffer(b"".join(column.to_pylist()), dtype).reshape(len(column), -1)
+    flat = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def _buckets(nodes: DataFrame) -> DataFrame:
+    """``key``, ``size`` and number of ``blocks`` of the buckets with several nodes."""
+    # Most buckets hold one node. Only keys are shuffled to find the others.
+    return stored(nodes.select(F.explode("keys").alias("key"), "n_bytes").groupBy("key").agg(
+        F.count("*").alias("size"), F.sum("n_bytes").alias("bytes")).where("size > 1").select(
+        "key", "size", F.ceil(F.greatest(F.col("size") / BLOCK_NODES, F.col("bytes") / BLOCK_BYTES, F.lit(1))).cast("int").alias("blocks")))
+
+
+def _in_buckets(nodes: DataFrame, buckets: DataFrame) -> DataFrame:
+    """A row for each node and bucket that holds it."""
+    if buckets.count() <= BROADCAST_KEYS:
+        buckets = F.broadcast(buckets)
+    return nodes.select("*", F.explode("keys").alias("key")).join(buckets, "key")
+
+
+def _small_pairs(nodes: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Candidates ``a`` < ``b`` of the small buckets."""
+    places = _in_buckets(nodes.select("node", "keys", "sketch"), buckets.where(F.col("size") <= SMALL_BUCKET))
+    together = places.groupBy("key").agg(F.collect_list(F.struct("node", "keys", "sketch")).alias("all"))
+    pairs = together.select("key", "all", F.explode("all").alias("x")).select("key", "x", F.explode("all").alias("y")).where(
+        F.col("x.node") < F.col("y.node")).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), "key", F.col("x.keys").alias("k"),
+                                                  F.col("y.keys").alias("l"), F.col("x.sketch").alias("p"), F.col("y.sketch").alias("q"))
 
     def alike(batches):
         for batch in batches:
             if batch.num_rows:
-                p, q = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for i in (2, 3))
-                yield batch.select(["a", "b"]).filter(pa.array((p == q).mean(1) >= MIN_SIMILARITY - SLACK))
+                k, l = (_matrix(batch.column(i), np.int64) for i in (3, 4))
+                p, q = (_matrix(batch.column(i), np.uint8) for i in (5, 6))
+                yield batch.select(["a", "b"]).filter(pa.array(_candidates(k, l, p, q, batch.column(2).to_numpy())))
+
+    prepare_workers(nodes.sparkSession)
+    return pairs.mapInArrow(alike, "a binary, b binary")
 
+
+def compare_blocks(table: pa.Table) -> pa.Table:
+    """Links between two blocks of a bucket, or within one.
+
+    Returns a row (``a``, NULL, ``linked``) for each node with links, where ``linked`` counts the
+    documents at their other ends, and rows (``a``, ``b``, NULL) of as few links as connect the same nodes.
+    """
+    low, high, key = (table.column(name)[0].as_py() for name in ("low", "high", "key"))
+    part, copies = (table.column(name).to_numpy() for name in ("part", "copies"))
+    nodes = table.column("node").to_pylist()
+    keys, sketches = _matrix(table.column("keys"), np.int64), _matrix(table.column("sketch"), np.uint8)
+    sets = shingle_sets(table.column("_own").cast(pa.binary()).to_pylist())
+    sizes = np.array([len(own) for own in sets])
+    codes = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum(sizes)[:-1])
+    marks = np.zeros(sizes.sum(), np.int32)
+    linked, group, edges = np.zeros(len(nodes), np.int64), np.arange(len(nodes)), []
+    for x in np.flatnonzero(part == low):
+        others = np.flatnonzero(part == high)
+        if low == high:
+            others = others[others > x]
+        others = others[_candidates(keys[x], keys[others], sketches[x], sketches[others], key)]
+        if not len(others):
+            continue
+        marks[codes[x]] = 1
+        shared = np.add.reduceat(marks[np.concatenate([codes[y] for y in others])], np.cumsum(sizes[others]) - sizes[others])
+        marks[codes[x]] = 0
+        others = others[shared >= MIN_SIMILARITY * (sizes[x] + sizes[others] - shared)]
+        linked[x] += copies[others].sum()
+        linked[others] += copies[x]
+        joined, at = np.unique(group[others], return_index=True)
+        edges += [(nodes[x], nodes[y]) for y in others[at[joined != group[x]]]]
+        group[np.isin(group, joined)] = group[x]
+    ends = np.flatnonzero(linked)
+    return pa.table({"a": pa.array([nodes[x] for x in ends] + [a for a, _ in edges], pa.binary()),
+                     "b": pa.array([None] * len(ends) + [b for _, b in edges], pa.binary()),
+                     "linked": pa.array(linked[ends].tolist() + [None] * len(edges), pa.int64())})
+
+
+def _crowded_links(docs: DataFrame, nodes: DataFrame, buckets: DataFrame, text_col: str) -> DataFrame:
+    """What ``compare_blocks`` finds in all pairs of blocks of the crowded buckets."""
+    crowded = buckets.where(F.col("size") > SMALL_BUCKET)
+    own = _in_buckets(nodes.select("node", "keys"), crowded).select(F.col("node").alias("_node")).distinct()
+    known = nodes.select("node", "keys", "sketch", "copies").join(
+        _texts(docs, stored(own), text_col).withColumnRenamed("_node", "node"), "node")
+    places = _in_buckets(known, crowded).withColumn("part", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    places = places.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
+        "key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "node", "keys", "sketch", "copies", "_own")
     prepare_workers(nodes.sparkSession)
-    return pairs.mapInArrow(alike, "a binary, b binary").distinct()
+    return places.groupBy("key", "low", "high").applyInArrow(compare_blocks, "a binary, b binary, linked long")
 
 
 def _node(texts: list[bytes | None]) -> dict[str, list]:
     return {"_node": [node_of(own) for own in shingle_sets(texts)]}
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, text_col: str) -> DataFrame:
-    """The candidate pairs whose full sets reach the threshold."""
-    wanted = pairs.select(F.col("a").alias("_node")).union(pairs.select("b")).distinct()
+def _texts(docs: DataFrame, wanted: DataFrame, text_col: str) -> DataFrame:
+    """A text, ``_own``, of each wanted ``_node``."""
     if wanted.count() <= BLOCK_ROWS:
         wanted = F.broadcast(wanted)
-    texts = map_texts(docs.select(F.col(text_col).cast("string").alias("_own")), _node, "_node binary", "_own", "_own").join(
-        wanted, "_node", "left_semi").groupBy("_node").agg(F.first("_own").alias("_own"))
+    return map_texts(docs.select(F.col(text_col).cast("string").alias("_own")), _node, "_node binary", "_own", "_own").join(
+        wanted, "_node", "left_semi").groupBy("_node").agg(F.first(F.coalesce("_own", F.lit(""))).alias("_own"))
+
+
+def _verified(docs: DataFrame, pairs: DataFrame, text_col: str) -> DataFrame:
+    """The candidate pairs whose full sets reach the threshold."""
+    texts = _texts(docs, pairs.select(F.col("a").alias("_node")).union(pairs.select("b")).distinct(), text_col)
     both = pairs.join(texts.select(F.col("_node").alias("a"), F.col("_own").alias("p")), "a").join(
         texts.select(F.col("_node").alias("b"), F.col("_own").alias("q")), "b").select("a", "b", "p", "q")
 
@@ -141,14 +208,17 @@ def _verified(docs: DataFrame, pairs: DataFrame, text_col: str) -> DataFrame:
 
 def _classes(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
     """The node of each document, and each node's class (smallest id in it) and number of links."""
-    members = stored(map_texts(docs, _sign, "node binary, keys array<long>, sketch binary", id_col, text_col))
-    nodes = members.groupBy("node").agg(F.first("keys").alias("keys"), F.first("sketch").alias("sketch"),
+    members = stored(map_texts(docs, _sign, "node binary, keys array<long>, sketch binary, n_bytes long", id_col, text_col))
+    nodes = members.groupBy("node").agg(F.first("keys").alias("keys"), F.first("sketch").alias("sketch"), F.first("n_bytes").alias("n_bytes"),
                                         F.count("*").alias("copies"), F.min(id_col).alias("first_id"))
     nodes = stored(nodes)
-    links = stored(_verified(docs, stored(_candidates(nodes)), text_col))
+    buckets = _buckets(nodes)
+    links = stored(_verified(docs, stored(_small_pairs(nodes, buckets)), text_col))
+    crowded = stored(_crowded_links(docs, nodes, buckets, text_col))
     ends = links.select(F.col("a").alias("node"), F.col("b").alias("other")).union(links.select("b", "a"))
-    degree = ends.join(nodes.select(F.col("node").alias("other"), "copies"), "other").groupBy("node").agg(
-        F.sum("copies").alias("linked"))
+    degree = ends.join(nodes.select(F.col("node").alias("other"), "copies"), "other").select("node", F.col("copies").alias("linked")).union(
+        crowded.where("b is null").select("a", "linked")).groupBy("node").agg(F.sum("linked").alias("linked"))
+    links = links.union(crowded.where("b is not null").select("a", "b"))
     known = nodes.select("node", "copies", "first_id").join(components(links), "node", "left").join(degree, "node", "left")
     known = known.withColumn("component", F.coalesce("component", "node"))
     firsts = known.groupBy("component").agg(F.min("first_id").alias("class_id"), F.sum("copies").alias("class_size"))
@@ -161,9 +231,7 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     ``class_id`` is the smallest id of all documents connected by links of at least
     ``MIN_SIMILARITY``; ``class_size`` counts them and ``n_links`` is the number of other documents
-    it was directly matched with, copies included. Within a crowded class that is a part of all
-    similar pairs, as such a class is held together by links to common members. NULL and empty
-    texts are copies of each other.
+    at least as similar to it, copies included. NULL and empty texts are copies of each other.
     """
     members, classes = _classes(docs, id_col, text_col)
     return members.select(id_col, "node").join(classes, "node").select(id_col, "class_id", "class_size", "n_links")

@@ -153,13 +153,36 @@ def test_similarity_classes_equal_all_pairs(spark):
     assert len(found) == len(rows)
     assert {r.class_id for r in found if r.doc_id and 50 <= r.doc_id < 80} == {50}
     assert {r.doc_id: r.class_id for r in found if r.doc_id in (1, 2, 3, 80, 81)} == {1: 1, 2: 1, 3: 1, 80: 80, 81: 81}
-    small = {r.doc_id: r.n_links for r in found}
-    assert all(small[number] == n for (number, _), n in zip(rows, links) if not 50 <= (number or 0) < 80)
+    assert sorted((r.doc_id or 0, r.n_links) for r in found) == sorted((number or 0, n) for (number, _), n in zip(rows, links))
     kept = similarity_join.keep_one_of_each_class(docs)
     assert kept.columns == docs.columns and kept.count() == len({r.class_id for r in found})
     assert similarity_join.keep_one_of_each_class(docs.limit(0)).count() == 0
 
 
+def test_variants_of_one_original_stay_one_class(spark, monkeypatch):
+    # Each variant changes its own places of the original, so few variants are similar to each other.
+    base, rows = prose(20, 400).split(), []
+    for k in range(150):
+        own, draw = list(base), np.random.default_rng(k)
+        for at in draw.choice(80, 8 if k % 3 else 4, replace=False) * 5:
+            own[at] = f"new{k}"
+        rows.append((200 + k, " ".join(own)))
+    rows.append((500, " ".join(base)))
+    rows.append((501, " ".join(base)))
+    sets = [set(s.tolist()) for s in similarity_join.shingle_sets([t.encode() for _, t in rows])]
+    links = {n: {m for (m, _), o in zip(rows, sets) if m != n and len(s & o) >= 0.8 * len(s | o)} for (n, _), s in zip(rows, sets)}
+    reached, ahead = set(), {200}
+    while ahead:
+        reached |= ahead
+        ahead = set().union(*(links[n] for n in ahead)) - reached
+    assert reached == set(links) and min(map(len, links.values())) < 75
+    for size in (similarity_join.BLOCK_NODES, 40):
+        monkeypatch.setattr(similarity_join, "BLOCK_NODES", size)
+        found = similarity_join.similarity_classes(frame(spark, rows)).collect()
+        assert {r.doc_id: r.n_links for r in found} == {n: len(own) for n, own in links.items()}
+        assert {(r.class_id, r.class_size) for r in found} == {(200, len(rows))}
+
+
 def test_classifiers_learn_on_held_out_texts(spark):
     def text(k: int) -> str:
         return prose(100 + k, 60) + (" vilebrute" if k % 3 == 0 else "") + (" @@## &&" * 12 if k % 4 == 0 else "") + prose(900 + k, 40)
