@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tessera.llm.native import blocks, with_positions, word_hashes
 
-# Word positions that each mask compares. Six compared words make chance hits rare; the gaps
-# let every third to seventh word be substituted.
-MASKS = ((0, 1, 2, 4, 5, 6), (0, 1, 2, 3, 5, 6), (0, 1, 3, 4, 6, 7))
+# Word positions that each mask compares. Wherever MIN_EQUAL of at most WINDOW words agree, at
+# least one of these masks fits between the substituted words.
+MASKS = ((0, 1, 4, 6, 7), (0, 2, 3, 4, 7), (0, 2, 5, 6, 7), (0, 1, 5, 6, 7), (0, 1, 2, 5, 6), (0, 1, 2, 5, 7))
 SPAN = 8
 
 # An overlap is real when at least this many of so many consecutive words agree.
@@ -53,9 +53,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     windows = with_positions(source, "words", SPAN).select("*", F.explode(seeds("words", F.col("at"))).alias("key"))
 
     start = F.col("at") - F.col("item_at")
-    # The first hit of a run stands for it: the words just before do not agree.
-    run_start = (F.col("at") == 0) | (F.col("item_at") == 0) | (
-        F.get("words", F.col("at") - 1) != F.get("item_words", F.col("item_at") - 1))
+    # The first hit of a run stands for it: one word earlier, no mask hits this alignment.
+    agree = [F.get("words", F.col("at") + (i - 1)) == F.get("item_words", F.col("item_at") + (i - 1)) for i in range(SPAN)]
+    hit_before = reduce(Column.__or__, (reduce(Column.__and__, (agree[i] for i in mask)) for mask in MASKS))
+    run_start = ~F.coalesce(hit_before, F.lit(False))
     low = F.greatest(-start, F.lit(0))
     length = F.least(F.size("item_words"), F.size("words") - start) - low
     parts = [windows.join(block, "key").where(run_start).select(

@@ -1,6 +1,7 @@
 """Corpus operators against plain Python versions of the same rules, on small made-up documents."""
 
 import collections
+import itertools
 import re
 
 import numpy as np
@@ -118,6 +119,17 @@ def test_decontamination_tolerates_substitutions(spark):
     assert decontamination.find_overlaps(docs.limit(0), benchmark).count() == 0
 
 
+def test_decontamination_finds_all_substitutions_within_the_rule(spark):
+    item, short = prose(21, 40).split(), prose(22, 12).split()
+    texts = {(step, at): ["zzz" if i % step == at else w for i, w in enumerate(item)] for step in range(3, 8) for at in range(step)}
+    texts |= {gone: ["zzz" if i in gone else w for i, w in enumerate(short)] for gone in itertools.combinations(range(12), 3)}
+    docs = frame(spark, [(n, " ".join(words)) for n, words in enumerate(texts.values())])
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(short))], "item_id long, text string")
+    found = {(r.doc_id, r.item, r.first_word) for r in decontamination.find_overlaps(docs, benchmark).collect()}
+    # With every third word replaced, only 8 of 12 words agree.
+    assert found == {(n, 2 if len(key) == 3 else 1, 0) for n, key in enumerate(texts) if len(key) == 3 or key[0] > 3}
+
+
 def test_license_notices(spark):
     notice = "licensed under the apache license -- version 2.0"
     docs = frame(spark, [(30, prose(13, 80) + "\n" + notice), (31, "under the terms of the house"), *ODD])
