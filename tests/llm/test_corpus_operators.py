@@ -138,6 +138,19 @@ def test_license_notices(spark):
     assert licenses.find_licenses(docs.limit(0), known).count() == licenses.find_licenses(docs, known.limit(0)).count() == 0
 
 
+def test_usual_wordings_of_license_notices(spark):
+    notices = {"This project is licensed under the MIT License.": {"MIT"}, "All text is licensed under CC BY 4.0": {"CC-BY-4.0"},
+               "Photos are available under a CC BY-NC-SA 4.0 license": {"CC-BY-NC-SA-4.0"},
+               "Distributed under the terms of the BSD 3-Clause license": {"BSD"},
+               "The code is released under the Apache License 2.0": {"Apache-2.0"},
+               "Licensed under the Mozilla Public License 2.0": {"MPL-2.0"}, "licensed under the GPLv3 license": {"GPL-3.0"},
+               "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": {"LGPL"},
+               "Licensed under the house rules of the library": set()}
+    docs = frame(spark, [(n, f"{prose(30 + n, 20)}\n{text}\n{prose(60 + n, 20)}") for n, text in enumerate(notices)])
+    found = {(r.doc_id, r.license) for r in licenses.find_licenses(docs, licenses.templates(spark)).collect()}
+    assert found == {(n, name) for n, names in enumerate(notices.values()) for name in names}
+
+
 def test_repeated_passages_go(spark, monkeypatch):
     monkeypatch.setattr(repeats, "BATCH_BYTES", 2000)
     shared = prose(14, 50)
