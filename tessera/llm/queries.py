@@ -1,7 +1,7 @@
 """The operators applied, with production settings, to the tables of a folder.
 
-Each function takes the session and the folder that holds ``documents``, ``benchmark`` and
-``labels`` as Parquet, and returns one row per document unless it says otherwise.
+Each function takes the session and the folder that holds ``documents``, ``benchmark``,
+``labels`` and ``pages`` as Parquet, and returns one row per document unless it says otherwise.
 """
 
 from __future__ import annotations
@@ -15,7 +15,9 @@ from tessera.llm import (
     byte_bpe,
     byte_network,
     decontamination,
+    fill_in_middle,
     licenses,
+    main_text,
     personal_data,
     repeats,
     repetition,
@@ -96,3 +98,17 @@ def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "tokens")
     token_files.write_tokens(read(spark, tables_dir, "documents"), path, token_files.read_tokenizer())
     return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def infilling_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each text is cut and rearranged for infilling, with checksums of the result and of the text
+    restored from it."""
+    cut = fill_in_middle.fill_in_middle(read(spark, tables_dir, "documents"))
+    restored = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return main_text.extract_main_text(read(spark, tables_dir, "pages"))
