@@ -50,3 +50,29 @@ def downstream_edges(seed: DataFrame, edges: DataFrame, src: str = "dependency_d
         if depth % COMPACT_ROUNDS == 0:
             found = found.checkpoint(eager=True)
         frontier = new
+
+
+def shortest_hops(sources: DataFrame, edges: DataFrame, src: str = "dependency_dag_name", dst: str = "dag_name",
+                  max_depth: int = 1000) -> DataFrame:
+    """``source``, ``node`` and ``hops``, the fewest edges between them, for every node that can be
+    reached from each of the one-column ``sources``.
+
+    All sources advance together. A round joins only the pairs found in the round before to the
+    edges and drops known pairs, which also ends cycles. A source is not listed as its own node.
+    """
+    checkpoint_dir(sources.sparkSession)
+    steps = edges.select(F.col(src).alias("node"), F.col(dst).alias("next")).where("node is not null and next is not null")
+    steps = steps.distinct().checkpoint()
+    start = sources.select(F.col(sources.columns[0]).alias("source")).where("source is not null").distinct()
+    frontier = found = start.select("source", F.col("source").alias("node"), F.lit(0).alias("hops")).checkpoint()
+    depth = 0
+    while not frontier.isEmpty():
+        depth += 1
+        if depth > max_depth:
+            raise DepthLimitExceeded(f"lineage deeper than {max_depth} levels")
+        ahead = frontier.join(steps, "node").select("source", F.col("next").alias("node")).distinct()
+        frontier = ahead.join(found, ["source", "node"], "left_anti").select("source", "node", F.lit(depth).alias("hops")).checkpoint()
+        found = found.union(frontier)
+        if depth % COMPACT_ROUNDS == 0:
+            found = found.checkpoint()
+    return found.where("hops > 0")

@@ -144,10 +144,10 @@ def view_link_ims(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def view_link_market(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The market view over the (distinct) market link. The link's inputs are checkpointed
-    and it is built from them with broadcast joins only, so the view's two branches
+    """Market link view with its hospital and IMS keys and access columns. The link's inputs are
+    checkpointed and it is built from them with broadcast joins only, so the view's two branches
     recompute it more cheaply than storing it would cost."""
-    return views.view_link_market(link_dim_main_mkt(spark, tables_dir), link_is_distinct=True)
+    return views.view_link_market(_market_link(spark, tables_dir), link_is_distinct=True)
 
 
 # ------------------------------------------------------------------ reports
@@ -160,7 +160,7 @@ def period_comparison_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_by_report_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hospital sales credited to each representative covering the hospital, brand and place."""
-    return reports.sales_by_report_line(Tables(spark, tables_dir).fact_cpa, dim_report_line(spark, tables_dir))
+    return reports.sales_by_report_line(Tables(spark, tables_dir).fact_cpa, _report_line(spark, tables_dir))
 
 
 def uncovered_hospital_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,6 +196,11 @@ def distinct_hospitals_approx(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.distinct_hospitals_approx(Tables(spark, tables_dir).fact_cpa)
 
 
+def coverage_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From which month to which each representative covered a hospital and brand."""
+    return reports.coverage_history(Tables(spark, tables_dir).dim_territory)
+
+
 # ------------------------------------------------------------------ run history
 
 def latest_job_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,3 +247,14 @@ def enrich_run_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def job_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each job's active parameters as one map."""
     return history.job_parameters(Tables(spark, tables_dir).dim_job_params)
+
+
+def failure_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pipelines that each failed pipeline holds up, and how many steps away they are."""
+    t = Tables(spark, tables_dir)
+    return history.failure_impact(t.dim_dag_dependence, t.fact_dag_details)
+
+
+def job_duration_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run count and exact duration quantiles of each job."""
+    return history.job_duration_profile(Tables(spark, tables_dir).fact_job_details)

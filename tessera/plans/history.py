@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import add_seconds, eq_ignore_case, seconds_between, ts_literal
-from tessera.operators.lineage import downstream_edges
+from tessera.operators.lineage import downstream_edges, shortest_hops
 from tessera.operators.maintenance import assign_ids, delete_keys, update_latest, update_where
 from tessera.operators.relational import BROADCAST_ROW_LIMIT, has_at_most, latest_per_key, materialize, rows_at_group_max
 
@@ -343,3 +343,72 @@ def load_audit(load_events: DataFrame) -> tuple[DataFrame, DataFrame]:
                    "end_timestampt", F.col("_last.status").alias("status"), F.col("_last.message").alias("message")))
     errors = log.where(F.col("status") == F.lit(FAILED_LOAD)).withColumnRenamed("message", "error_message")
     return log, errors
+
+
+def failure_impact(edges: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every pipeline that a failed one holds up, directly or through others, and how many steps away.
+
+    Failed pipelines are those whose latest run failed. Only active dependencies count, and the
+    sentinels are no pipelines.
+    """
+    failed = latest_runs(runs.select("dag_name", "execution_date", "status", "id")).where(eq_ignore_case("status", "failed"))
+    ends = [START_SENTINEL, STOP_SENTINEL]
+    active = edges.where((F.col("is_active") == "Y") & ~F.col("dag_name").isin(ends) & ~F.col("dependency_dag_name").isin(ends))
+    return shortest_hops(failed.select("dag_name"), active).select(
+        F.col("source").alias("failed_dag"), F.col("node").alias("dag_name"), "hops")
+
+
+QUANTILES = (50, 90, 95, 99)
+
+
+def job_duration_profile(job_runs: DataFrame) -> DataFrame:
+    """Number of runs of each job and exact quantiles of their durations, to size its timeout.
+
+    A quantile is the smallest duration that at least so many per cent of the timed runs do not
+    exceed. Runs are counted by second first. That finds the second that holds the quantile, and
+    only its durations are ranked, so a task never ranks more than a job's distinct seconds or the
+    distinct values within one second, however often the job ran.
+    """
+    named = job_runs.where(F.col("job_name").isNotNull())
+    counted = materialize(named.groupBy("job_name", "duration").agg(F.count("*").alias("n"))
+                          .withColumn("second", F.floor("duration")))
+    timed = F.col("duration").isNotNull()
+    totals = counted.groupBy("job_name").agg(
+        F.sum("n").alias("runs"), F.coalesce(F.sum(F.when(timed, F.col("n"))), F.lit(0)).alias("timed_runs"),
+        F.max("duration").alias("max_duration"))
+
+    seconds = counted.where(timed).groupBy("job_name", "second").agg(F.sum("n").alias("n"))
+    before = Window.partitionBy("job_name").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    share = F.explode(F.array(*(F.lit(q) for q in QUANTILES)))
+    wanted = (seconds.withColumn("below", F.coalesce(F.sum("n").over(before), F.lit(0)))
+              .join(totals.select("job_name", "timed_runs"), "job_name").select("*", share.alias("share"))
+              .withColumn("place", F.expr("(share * timed_runs + 99) div 100 - below")).where("place between 1 and n")
+              .select("job_name", "second", "share", "place"))
+    up_to = Window.partitionBy("job_name", "second").orderBy("duration")
+    ranked = (counted.join(wanted.select("job_name", "second").distinct(), ["job_name", "second"], "left_semi")
+              .withColumn("up_to", F.sum("n").over(up_to)))
+    found = ranked.join(wanted, ["job_name", "second"]).where("up_to >= place").groupBy("job_name").agg(
+        *(F.min(F.when(F.col("share") == q, F.col("duration"))).alias(f"p{q}") for q in QUANTILES))
+    return totals.join(found, "job_name", "left").select(
+        "job_name", "runs", "timed_runs", *(f"p{q}" for q in QUANTILES), "max_duration")
+
+
+def load_errors(job_runs: DataFrame) -> DataFrame:
+    """Error-log rows of the hourly batches that ended with a failed job.
+
+    A batch is a task's runs that started in one clock hour. It failed if the last run of any of its
+    jobs did; ``error_message`` names those jobs. Runs without a pipeline, task, job or start don't count.
+    """
+    start = F.col("job_start_date")
+    hour = F.translate(F.substring(start.cast("string"), 1, 13), "- ", "")
+    runs = job_runs.dropna(subset=["dag_name", "task_name", "job_name", "job_start_date"]).withColumn(
+        "batchno", F.concat(hour, F.lit("0000")).cast("long"))
+    per_job = runs.groupBy("dag_name", "task_name", "batchno", "job_name").agg(
+        F.min(start).alias("start"), F.max("job_end_date").alias("end"), F.max_by(F.struct("job_status"), F.struct(start, "id")).alias("last"))
+    failed = F.upper("last.job_status").isin(*FAILED_JOB_STATES)
+    batches = per_job.groupBy("dag_name", "task_name", "batchno").agg(
+        F.min("start").alias("start_timestampt"), F.max("end").alias("end_timestampt"),
+        F.array_sort(F.collect_set(F.when(failed, F.col("job_name")))).alias("failed"))
+    return batches.where(F.size("failed") > 0).select(
+        F.col("dag_name").alias("category_type"), F.col("task_name").alias("sp_name"), "batchno", "start_timestampt", "end_timestampt",
+        F.lit(FAILED_LOAD).alias("status"), F.concat(F.lit("Failed jobs: "), F.concat_ws(", ", "failed")).alias("error_message"))

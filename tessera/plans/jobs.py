@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import batch_number, ts_literal
+from tessera.operators.relational import materialize
 from tessera.plans import mart, views
 from tessera.sources.catalog import TableFolder, snapshot_tables
 
@@ -107,6 +108,31 @@ def city_sales_refresh(spark: SparkSession, sources: Mapping[str, DataFrame], wa
     return warehouse.read_partitioned(gold, gold_schema)
 
 
+# ---------------------------------------------------------------- monthly sales totals
+
+def late_sales_refresh(rows: DataFrame, sales: str, warehouse: TableFolder, totals: str = "brand_sales") -> None:
+    """Adds hospital sales rows, some of them for old months, to the catalog table ``sales`` and renews
+    the totals by month and brand of just the months that received rows.
+
+    Both tables are stored by month, so only those months are read and replaced. Totals are made from
+    stored and new rows together before the rows are added: a load that stopped in between can be
+    repeated. Without rows nothing changes.
+    """
+    spark = rows.sparkSession
+    # A folder can't tell a NULL month from an empty one, so folders have names of their own.
+    rows = materialize(rows.withColumn("month", F.coalesce(F.concat(F.lit("ym="), "ym"), F.lit("none"))))
+    months = [row.month for row in rows.select("month").distinct().collect()]
+    if not months:
+        return
+    known = rows
+    if spark.catalog.tableExists(sales):
+        known = spark.table(sales).where(F.col("month").isin(months)).unionByName(rows)
+    monthly = known.groupBy("month", "ym", "brandcode").agg(
+        F.sum("amount").alias("amount"), F.sum("qty").alias("qty"), F.countDistinct("insid").alias("hospitals"), F.count("*").alias("rows"))
+    warehouse.replace_partitions(totals, monthly, ["month"])
+    rows.write.mode("append").partitionBy("month").saveAsTable(sales)
+
+
 # ---------------------------------------------------------------- mart refresh
 
 def _log_row(spark: SparkSession, category: str, start, end, status: str, message: str, schema: str) -> DataFrame:

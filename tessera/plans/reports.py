@@ -1,5 +1,6 @@
 """Sales reports over the mart: period comparisons, credit by reporting line, uncovered
-sales, feed reconciliation, market shares and hospital counts.
+sales, feed reconciliation, market shares, hospital counts, access-controlled sales,
+coverage history and the check of the hospital feed.
 
 Facts are pre-aggregated to the grain of the join key before they meet a lookup, so a
 hospital holding a large share of the sales is reduced map-side instead of being
@@ -8,11 +9,11 @@ shuffled row by row into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import is_month, shift_month
-from tessera.operators.relational import consistent_groups, materialize
+from tessera.functions.columns import hash_key, is_month, shift_month
+from tessera.operators.relational import broadcast_if_small, consistent_groups, materialize, pair_with_all
 
 
 def period_comparison_sales(cpa: DataFrame) -> DataFrame:
@@ -106,3 +107,83 @@ def distinct_hospitals_approx(cpa: DataFrame, relative_sd: float = 0.01) -> Data
     merge map-side and need a fixed, small state per group."""
     return cpa.groupBy("ym", "brandcode").agg(
         F.approx_count_distinct("insid", rsd=relative_sd).cast("double").alias("hospitals_est"))
+
+
+REPORT_KEYS = ["ym", "defined_mkt", "brandcode"]
+
+
+def secured_sales_report(hospital: DataFrame, city: DataFrame, national: DataFrame, link_market: DataFrame,
+                         ims_cities: DataFrame) -> DataFrame:
+    """Hospital, IMS city and national sales by month, market and brand that each regional manager's
+    access code may see.
+
+    The first four are the report views; ``ims_cities`` lists the codes of the IMS link's cities. A
+    code sees the hospital rows of its market-link rows (``key_cpa``), and the city and national rows
+    that the IMS link ties to them (``key_ims``). Facts are totalled by key before they meet the
+    distinct keys of each code, so a row counts once for a code, however many links lead to it.
+    """
+    codes = materialize(link_market.select("key_cpa", "key_ims", "rsmcode_access").distinct())
+
+    def seen(totals: DataFrame, key: str) -> DataFrame:
+        return totals.join(codes.select(key, "rsmcode_access").where(F.col(key).isNotNull()).distinct(), key)
+
+    hospital = hospital.where("key_cpa is not null").groupBy(
+        "key_cpa", "ym", F.col("cpa_defined_mkt").alias("defined_mkt"), F.col("cpa_brandcode").alias("brandcode")).agg(
+        F.sum("cpa_amount").alias("hospital_amount"))
+    # The IMS link pairs every product of a month with every city, so a fact's own month, market,
+    # brand and city give the one key_ims of the link rows that hold its key.
+    city = city.where("key_city is not null").groupBy(hash_key(*REPORT_KEYS, "ims_citycode").alias("key_ims"), *REPORT_KEYS).agg(
+        F.sum("imscity_amount").alias("city_amount"))
+    national = materialize(national.where("key_chpa is not null").groupBy(*REPORT_KEYS).agg(F.sum("imschpa_amount").alias("national_amount")))
+    places = pair_with_all(national.select(*REPORT_KEYS), ims_cities.toDF("place")).select(hash_key(*REPORT_KEYS, "place").alias("key_ims"), *REPORT_KEYS)
+    nation = seen(places, "key_ims").select(*REPORT_KEYS, "rsmcode_access").distinct().join(broadcast_if_small(national), REPORT_KEYS)
+
+    parts = seen(hospital, "key_cpa").unionByName(seen(city, "key_ims"), allowMissingColumns=True).unionByName(nation, allowMissingColumns=True)
+    return parts.groupBy("rsmcode_access", *REPORT_KEYS).agg(
+        F.sum("hospital_amount").cast("decimal(30,4)").alias("hospital_amount"), F.sum("city_amount").cast("decimal(38,16)").alias("city_amount"),
+        F.sum("national_amount").cast("decimal(30,4)").alias("national_amount"))
+
+
+def coverage_history(territory: DataFrame) -> DataFrame:
+    """Unbroken runs of months in which a representative covered a hospital and brand.
+
+    ``valid_to`` is NULL while the coverage is open, that is, if it holds in the latest month of all.
+    Rows with a malformed month or a missing code don't count, and brand codes ignore case.
+    """
+    keys = ["insid_aspen", "brandcode", "mr_code"]
+    months = territory.where(is_month("ym") & (F.length("ym") == 6)).select(
+        "insid_aspen", F.upper("brandcode").alias("brandcode"), "mr_code", "ym").dropna().distinct()
+    number = F.substring("ym", 1, 4).cast("int") * 12 + F.substring("ym", 5, 2).cast("int")
+    # Within a run, the month's number and its place among the group's months grow alike.
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("ym"))
+    runs = months.withColumn("run", number - place).groupBy(*keys, "run").agg(
+        F.min("ym").alias("valid_from"), F.max("ym").alias("last"), F.count("*").cast("int").alias("months"))
+    latest = months.agg(F.max("ym").alias("latest"))
+    return runs.join(F.broadcast(latest)).select(
+        *keys, "valid_from", F.when(F.col("last") != F.col("latest"), F.col("last")).alias("valid_to"), "months")
+
+
+# Copies of a repeated row that one row stands for while they are written out.
+COPIES = 10_000
+
+
+def check_hospital_sales(cpa: DataFrame, party: DataFrame, brand: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Splits the hospital feed in two: faulty rows with their ``reasons``, and clean rows.
+
+    Reasons are, in this order: 'month' (malformed), 'hospital' and 'brand' (unknown), 'measure'
+    (missing amount or quantity) and 'repeat' (a copy of an equal row). Equal rows are counted, not
+    gathered, so any number of copies is checked once; both tables together hold exactly the feed's rows.
+    """
+    counted = cpa.groupBy(*cpa.columns).agg(F.count("*").alias("copies"))
+    for name, known in (("insid", party), ("brandcode", brand)):
+        codes = known.select(name, F.lit(True).alias(f"known_{name}")).where(F.col(name).isNotNull()).distinct()
+        counted = counted.join(broadcast_if_small(codes), name, "left")
+    faults = {"month": ~F.coalesce(is_month("ym") & (F.length("ym") == 6), F.lit(False)), "hospital": F.col("known_insid").isNull(),
+              "brand": F.col("known_brandcode").isNull(), "measure": F.col("amount").isNull() | F.col("qty").isNull()}
+    reasons = F.array_compact(F.array(*(F.when(fault, F.lit(name)) for name, fault in faults.items())))
+    checked = materialize(counted.select(*cpa.columns, "copies", reasons.alias("reasons")))
+    first = checked.where(F.size("reasons") > 0).drop("copies")
+    more = checked.where("copies > 1").withColumn("reasons", F.array_append("reasons", F.lit("repeat")))
+    more = more.withColumn("low", F.explode(F.expr(f"sequence(1L, copies - 1, {COPIES}L)")))
+    more = more.withColumn("copy", F.explode(F.expr(f"sequence(low, least(copies - 1, low + {COPIES - 1}))")))
+    return first.union(more.select(*first.columns)), checked.where(F.size("reasons") == 0).select(*cpa.columns)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tessera.session import checkpoint_dir
-from tessera.sources.files import with_audit
+from tessera.sources.files import DEFAULT_DIALECT, CsvDialect, read_csv_inferred, with_audit
 
 
 class SchemaConflictError(ValueError):
@@ -120,6 +120,12 @@ def overwrite_table(df: DataFrame, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def load_csv_export(spark: SparkSession, path: str, name: str, dialect: CsvDialect = DEFAULT_DIALECT) -> DataFrame:
+    """Loads a CSV export of unknown schema into catalog table ``name``, replacing its data and schema;
+    the column types follow from the values."""
+    return overwrite_table(read_csv_inferred(spark, path, dialect), name)
+
+
 def create_external(df: DataFrame, name: str, path: str) -> DataFrame:
     """Creates table ``name`` stored at ``path`` only if it does not exist yet; an
     existing table is left unchanged."""

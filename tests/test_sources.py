@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from table_rows import rows
 from tessera.sources import catalog, discovery, files, jdbc, seed
+from tessera.sources.batches import BatchTable
 
 AWKWARD = "txt string, amount decimal(38,16), ts timestamp_ntz"
 AWKWARD_ROWS = [
@@ -143,10 +144,46 @@ def test_append_files_never_loses_a_row_to_headers(spark, scratch):
     assert F is not None
 
 
-def test_jdbc_high_water_extract(spark):
+def test_extract_takes_only_new_rows_and_survives_a_stop(spark, scratch):
     url = f"jdbc:derby:memory:h{uuid.uuid4().hex[:8]};create=true"
-    df = spark.createDataFrame([(i, f"r{i}") for i in range(1, 31)], "id long, v string")
-    jdbc.write_jdbc(df, url, "T")
-    new = jdbc.read_jdbc_after(spark, url, "T", "id", 20, num_partitions=3, upper_bound=30)
-    assert rows(new) == [(i, f"r{i}") for i in range(21, 31)]
-    assert "PushedFilters: [*IsNotNull(id), *GreaterThan(id,20)]" in new._jdf.queryExecution().executedPlan().toString()
+    target = BatchTable(spark, os.path.join(scratch, "bronze"))
+    waves = [[(i, f"r{i}") for i in range(low, low + 10)] for low in (1, 11, 40)]
+    for number, wave in enumerate(waves):
+        arrived = spark.createDataFrame(wave, "id long, v string")
+        jdbc.write_jdbc(arrived, url, "T")
+        # A stopped run leaves rows without the marker of a finished job.
+        arrived.limit(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{target.path}/batch_{number}_99")
+        assert jdbc.extract_new_rows(spark, url, "T", "id", target, num_partitions=3)
+        assert not jdbc.extract_new_rows(spark, url, "T", "id", target)
+        assert rows(target.read()) == sum(waves[:number + 1], [])
+    assert sorted(map(int, target.labels())) == [10, 20, 49]
+
+
+def test_repeated_append_adds_nothing(spark, scratch):
+    log = BatchTable(spark, os.path.join(scratch, "log"))
+    assert log.read() is None
+    for batch in ([("a", 1)], [("a", 1), ("b", 1)], [("a", 1), ("b", 1)]):
+        log.append_new(spark.createDataFrame(batch, "k string, n int"), ["k", "n"])
+    assert rows(log.read()) == [("a", 1), ("b", 1)]
+
+
+def test_types_of_an_export_follow_from_all_lines(spark, scratch):
+    day = "2024-01-02T03:04:05.000006"
+    lines = [(str(i), day, "1", "007", "2024", day, None) for i in range(200)] + [("-5", None, "x", "8", "2024-01", "2024", None)]
+    names = ["id", "at", "late", "code", "year", "mixed", "empty"]
+    exported = spark.createDataFrame(lines, ", ".join(f"{n} string" for n in names)).coalesce(1)
+    files.write_csv(exported, scratch + "/export")
+    name = f"export_{uuid.uuid4().hex[:8]}"
+    catalog.load_csv_export(spark, scratch + "/export", name)
+    found = spark.table(name)
+    assert dict(found.dtypes) == {"id": "bigint", "at": "timestamp_ntz", **dict.fromkeys(names[2:], "string")}
+    assert found.where("late = 'x' and code = '8' and at is null and id = -5").count() == 1 and found.count() == 201
+    files.write_csv(exported.select("late", "id"), scratch + "/second")
+    assert catalog.load_csv_export(spark, scratch + "/second", name).dtypes == [("late", "string"), ("id", "bigint")]
+
+
+def test_landing_folders_with_awkward_names(spark, scratch):
+    sales = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    for folder in ("month= 202409", "a+b", "50%", "%20x", "中文", "deep/er #1"):
+        files.write_csv(sales, f"{scratch}/{folder}")
+    assert files.read_csv_by_header(spark, scratch, sales.schema).count() == 12
