@@ -6,7 +6,7 @@ code generation; none is a Python UDF.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -74,11 +74,6 @@ def classify(cases: Iterable[tuple[Column, object]], default: object = None) ->
     return expr.otherwise(default if isinstance(default, Column) else F.lit(default))
 
 
-def lookup(c: ColumnLike, mapping: Mapping[str, object], default: object = None) -> Column:
-    """Simple CASE over literal values."""
-    return classify([(col(c) == F.lit(k), v) for k, v in mapping.items()], default)
-
-
 def ts_literal(value) -> Column:
     """A ``timestamp_ntz`` literal from a ``datetime`` or ISO text, or a column as is."""
     if isinstance(value, Column):

@@ -99,11 +99,6 @@ def update_latest(df: DataFrame, keys: Sequence[str], by: str,
     return update_where(marked, hit, values).select(*df.columns)
 
 
-def delete_where(df: DataFrame, cond: Column) -> DataFrame:
-    """``DELETE ... WHERE cond``: a NULL condition keeps the row."""
-    return df.where(~F.coalesce(cond, F.lit(False)))
-
-
 def delete_keys(df: DataFrame, column: str, keys: DataFrame, key_column: str | None = None) -> DataFrame:
     """Removes rows whose ``column`` equals a value of ``keys`` (a distributed
     ``NOT IN`` written as an anti join); rows with a NULL value always stay."""

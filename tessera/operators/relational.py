@@ -36,11 +36,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """``SELECT DISTINCT``; NULLs compare equal."""
-    return (df.select(*cols) if cols else df).distinct()
-
-
 def union_all(*dfs: DataFrame) -> DataFrame:
     """``UNION ALL`` by position; the first frame names the columns."""
     return reduce(DataFrame.union, dfs)
@@ -225,22 +220,6 @@ def expand_wildcard(rules: DataFrame, members: DataFrame, parent: str, child: st
     return fixed.unionByName(expanded.select(*fixed.columns))
 
 
-def filter_in(df: DataFrame, column: str, values: Iterable, negate: bool = False) -> DataFrame:
-    """``IN`` / ``NOT IN`` over a literal list; a NULL value passes neither."""
-    cond = F.col(column).isin(list(values))
-    return df.where(~cond if negate else cond)
-
-
-def since_period(df: DataFrame, ym: str, column: str = "ym") -> DataFrame:
-    """Incremental cut: rows strictly after month ``ym`` (text comparison)."""
-    return df.where(F.col(column) > F.lit(ym))
-
-
-def active_only(df: DataFrame, column: str = "is_active", flag: str = "Y") -> DataFrame:
-    """Rows whose activity flag equals ``flag`` exactly."""
-    return df.where(F.col(column) == F.lit(flag))
-
-
 def project(df: DataFrame, mapping: Mapping[str, ColumnLike | object]) -> DataFrame:
     """Selects, renames and adds constants: each output name maps to a source column name,
     a column expression, or a literal (``None`` gives a NULL column of text)."""

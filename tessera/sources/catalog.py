@@ -135,12 +135,6 @@ def create_external(df: DataFrame, name: str, path: str) -> DataFrame:
     return spark.table(name)
 
 
-def create_empty_like(df: DataFrame, name: str) -> DataFrame:
-    """A schema-only catalog table taken from a query."""
-    df.limit(0).write.mode("ignore").saveAsTable(name)
-    return df.sparkSession.table(name)
-
-
 def snapshot_tables(sources: Mapping[str, DataFrame], target: TableFolder, as_of=None, user: str = "system",
                     prefix: str = "b_") -> DataFrame:
     """Copies every source in full into ``<prefix><name>``, adding ``created_by`` and
@@ -176,14 +170,3 @@ def load_csv_strict(spark: SparkSession, path: str, schema: StructType, target:
 def read_table(spark: SparkSession, table: str, database: str | None = None) -> DataFrame:
     """A catalog table (``database.table`` when a database is given)."""
     return spark.table(f"{database}.{table}" if database else table)
-
-
-def list_tables(spark: SparkSession, database: str | None = None) -> DataFrame:
-    """Names and kinds of the tables and views of a database (or the current one)."""
-    rows = [(t.name, t.tableType, bool(t.isTemporary)) for t in spark.catalog.listTables(database)]
-    return spark.createDataFrame(rows, "name string, table_type string, is_temporary boolean")
-
-
-def drop_view(spark: SparkSession, name: str) -> bool:
-    """Drops a published temporary view; True when it existed."""
-    return spark.catalog.dropTempView(name)

@@ -187,3 +187,13 @@ def test_landing_folders_with_awkward_names(spark, scratch):
     for folder in ("month= 202409", "a+b", "50%", "%20x", "中文", "deep/er #1"):
         files.write_csv(sales, f"{scratch}/{folder}")
     assert files.read_csv_by_header(spark, scratch, sales.schema).count() == 12
+
+
+def test_line_breaks_need_a_dialect_that_reads_them(spark, scratch):
+    texts = spark.createDataFrame([("a\nb",), ("c",)], "t string")
+    for write in (files.write_csv, files.append_files):
+        with pytest.raises(Exception, match="line break"):
+            write(texts, f"{scratch}/plain")
+    dialect = files.CsvDialect(multi_line=True)
+    files.write_csv(texts, f"{scratch}/whole", dialect=dialect)
+    assert rows(files.read_csv(spark, f"{scratch}/whole", "t string", dialect)) == [("a\nb",), ("c",)]
