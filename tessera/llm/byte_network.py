@@ -55,15 +55,21 @@ def layout(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(joined + bytes(WIDTH - 1), np.uint8), np.array(halves)
 
 
-def strongest(network: ByteNetwork, buffer: np.ndarray, places: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
-    """Each filter's largest response in every half chunk, and where it is if asked for."""
+def strongest(network: ByteNetwork, buffer: np.ndarray, counts: np.ndarray,
+              places: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
+    """Each filter's largest response in every half chunk, and where it is if asked for.
+
+    Windows that reach beyond the end of their text, into the next one, don't count.
+    """
     size = len(buffer) - WIDTH + 1
+    beyond = (np.cumsum(counts)[:, None] * HALF_CHUNK - np.arange(WIDTH - 1, 0, -1)).ravel()
     found, at = [], []
     for low in range(0, size, BLOCK_BYTES):
         high = min(size, low + BLOCK_BYTES)
         response = network.filters[0].take(buffer[low:high], 0)
         for k in range(1, WIDTH):
             response += network.filters[k].take(buffer[low + k:high + k], 0)
+        response[beyond[slice(*np.searchsorted(beyond, (low, high)))] - low] = -np.inf
         response = response.reshape(-1, HALF_CHUNK, FILTERS)
         found.append(response.max(1))
         if places:
@@ -91,7 +97,7 @@ def forward(network: ByteNetwork, halves: np.ndarray, counts: np.ndarray) -> dic
 def gradients(network: ByteNetwork, buffer: np.ndarray, counts: np.ndarray, label: np.ndarray,
               weight: np.ndarray) -> list[np.ndarray]:
     """Gradient of the weighted log loss for each of the network's parameters."""
-    halves, places = strongest(network, buffer, places=True)
+    halves, places = strongest(network, buffer, counts, places=True)
     x = forward(network, halves, counts)
     error = (x["probability"] - label) * weight / len(label)
     text = np.repeat(np.arange(len(counts)), counts - 1)
@@ -141,8 +147,9 @@ def probabilities(network: ByteNetwork, texts: list[bytes | None]) -> np.ndarray
     found = [np.zeros(0)]
     for _, run in grouped(texts):
         buffer, counts = layout(run)
-        found.append(forward(network, strongest(network, buffer)[0], counts)["probability"])
-    return np.concatenate(found)
+        found.append(forward(network, strongest(network, buffer, counts)[0], counts)["probability"])
+    # The last digits depend on how many texts a matrix product takes at once.
+    return np.concatenate(found).round(6)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ByteNetwork:

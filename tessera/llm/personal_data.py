@@ -25,7 +25,8 @@ KINDS = ("email", "ip", "card", "phone")
 STRICT = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    # Shorter numbers, which any text is full of, can't be cards.
+    "card": r"[0-9](?:[\x20-]?[0-9]){12,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
@@ -63,6 +64,8 @@ CONTEXT = {
 OTHER_CONTEXT = r"(?i)(version|isbn|order|invoice|serial|sku|release|build)\W*(\w+\W+){0,1}$"
 CONTEXT_CHARS = 40
 MAX_SHORT = 8
+# Matches located together; an array that grows by one element is copied whole each time.
+RUN_MATCHES = 200
 LABELERS = ("form", "gazetteer", "context")
 
 
@@ -104,21 +107,36 @@ def matches(df: DataFrame, text: str, patterns: dict[str, str]) -> DataFrame:
     df = df.select("*", *(F.when(F.size(f"_v_{name}") > 0, F.split(text, pattern, -1)).alias(f"_p_{name}")
                           for name, pattern in patterns.items()))
 
+    match = "array<struct<start:int,end:int,value:string,before:string>>"
+
+    def step(state: Column, pair: Column) -> Column:
+        start = state["at"] + F.length(pair["piece"])
+        end = start + F.length(pair["value"])
+        one = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"),
+                       F.right(pair["piece"], F.lit(CONTEXT_CHARS)).alias("before"))
+        return F.struct(end.alias("at"), F.array_append(state["found"], one).alias("found"))
+
+    def run(name: str) -> Callable[[Column], Column]:
+        """Some matches in a row, located from where the run before them ends."""
+        return lambda i: F.aggregate(F.slice(f"_b_{name}", i * RUN_MATCHES + 1, RUN_MATCHES),
+                                     F.struct(F.lit(0).alias("at"), F.array().cast(match).alias("found")), step)
+
+    def moved(run: Column, start: Column) -> Column:
+        return F.transform(run["found"], lambda m: F.struct(
+            (m["start"] + start).alias("start"), (m["end"] + start).alias("end"), m["value"].alias("value"), m["before"].alias("before")))
+
     def located(name: str) -> Column:
-        def step(state: Column, pair: Column) -> Column:
-            start = state["at"] + F.length(pair["piece"])
-            end = start + F.length(pair["value"])
-            one = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"),
-                           F.right(pair["piece"], F.lit(CONTEXT_CHARS)).alias("before"))
-            return F.struct(end.alias("at"), F.array_append(state["found"], one).alias("found"))
-
-        none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
-        both = F.zip_with(F.slice(f"_p_{name}", 1, F.size(f"_v_{name}")), f"_v_{name}",
-                          lambda piece, value: F.struct(piece.alias("piece"), value.alias("value")))
-        found = F.aggregate(both, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda state: state["found"])
-        return F.when(F.size(f"_v_{name}") > 0, found).otherwise(none)
-
-    kept = [c for c in df.columns if not c.startswith(("_v_", "_p_"))]
+        starts = F.aggregate(f"_r_{name}", F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("all")), lambda state, run: F.struct(
+            (state["at"] + run["at"]).alias("at"), F.array_append(state["all"], state["at"]).alias("all")), lambda state: state["all"])
+        found = F.when(F.size(f"_r_{name}") == 1, F.col(f"_r_{name}")[0]["found"]).otherwise(F.flatten(F.zip_with(f"_r_{name}", starts, moved)))
+        return F.coalesce(found, F.array().cast(match))
+
+    df = df.select("*", *(F.when(F.size(f"_v_{name}") > 0, F.zip_with(
+        F.slice(f"_p_{name}", 1, F.size(f"_v_{name}")), f"_v_{name}", lambda piece, value: F.struct(piece.alias("piece"), value.alias("value"))))
+        .alias(f"_b_{name}") for name in patterns))
+    df = df.select("*", *(F.when(F.col(f"_b_{name}").isNotNull(), F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(f"_b_{name}") - 1) / RUN_MATCHES).cast("int")), run(name))).alias(f"_r_{name}") for name in patterns))
+    kept = [c for c in df.columns if not c.startswith(("_v_", "_p_", "_b_", "_r_"))]
     return df.select(*kept, *(located(name).alias(name) for name in patterns))
 
 
