@@ -12,7 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.native import blocks, with_positions, word_hashes
+from tessera.llm.components import stored
+from tessera.llm.native import BLOCK_ROWS, blocks, with_positions, word_hashes
+from tessera.operators.relational import broadcast_if_small
 
 # Word positions that each mask compares. Wherever MIN_EQUAL of at most WINDOW words agree, at
 # least one of these masks fits between the substituted words.
@@ -47,38 +49,43 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     are reported once, under the smallest id.
     """
     items = _benchmark_words(benchmark, item_col, item_text_col)
+    # Only keys and places are broadcast; texts of any length meet after the hits are reduced.
     keys = with_positions(items, "item_words", SPAN).select(
-        "item", "item_words", F.col("at").alias("item_at"), F.explode(seeds("item_words", F.col("at"))).alias("key"))
-    source = docs.select(F.col(id_col), F.xxhash64(text_col).alias("text_hash"), word_hashes(F.col(text_col)).alias("words"))
-    windows = with_positions(source, "words", SPAN).select("*", F.explode(seeds("words", F.col("at"))).alias("key"))
-
-    start = F.col("at") - F.col("item_at")
-    # The first hit of a run stands for it: one word earlier, no mask hits this alignment.
-    agree = [F.get("words", F.col("at") + (i - 1)) == F.get("item_words", F.col("item_at") + (i - 1)) for i in range(SPAN)]
-    hit_before = reduce(Column.__or__, (reduce(Column.__and__, (agree[i] for i in mask)) for mask in MASKS))
-    run_start = ~F.coalesce(hit_before, F.lit(False))
+        "item", F.col("at").alias("item_at"), F.explode(seeds("item_words", F.col("at"))).alias("key"))
+    text_hash = F.xxhash64(text_col).alias("text_hash")
+    source = docs.select(F.col(id_col).alias("id"), text_hash, word_hashes(F.col(text_col)).alias("words"))
+    windows = with_positions(source, "words", SPAN).select("id", "text_hash", "at", F.explode(seeds("words", F.col("at"))).alias("key"))
+    parts = [windows.join(block, "key").select("id", "text_hash", "item", (F.col("at") - F.col("item_at")).alias("first_word"))
+             for block in blocks(keys, "key")]
+    if not parts:
+        parts = [windows.join(keys, F.lit(False)).select("id", "text_hash", "item", F.lit(0).alias("first_word"))]
+    # Several masks and places hit the same alignment; it is verified once.
+    hits = stored(reduce(DataFrame.unionByName, parts).distinct())
+
+    found = broadcast_if_small(hits.select(F.col("id").alias("hit_id"), F.col("text_hash").alias("hit_hash")).distinct(), BLOCK_ROWS)
+    texts = docs.select(F.col(id_col).alias("id"), text_hash, F.col(text_col).alias("own")).join(
+        found, F.col("id").eqNullSafe(F.col("hit_id")) & (F.col("text_hash") == F.col("hit_hash")), "left_semi")
+    texts = texts.groupBy("id", "text_hash").agg(F.first("own").alias("own")).select("id", "text_hash", word_hashes(F.col("own")).alias("words"))
+    pairs = hits.join(items, "item").alias("hit").join(texts.alias("doc"), F.col("hit.id").eqNullSafe(F.col("doc.id")) & (
+        F.col("hit.text_hash") == F.col("doc.text_hash")))
+    start = F.col("first_word")
     low = F.greatest(-start, F.lit(0))
     length = F.least(F.size("item_words"), F.size("words") - start) - low
-    parts = [windows.join(block, "key").where(run_start).select(
-        id_col, "text_hash", "item", start.alias("first_word"), F.slice("words", start + low + 1, length).alias("here"),
-        F.slice("item_words", low + 1, length).alias("there")) for block in blocks(keys, "item")]
-    if not parts:
-        return source.join(items, F.lit(False)).select(
-            id_col, "text_hash", "item", F.lit(0).alias("first_word"), F.lit(0).alias("equal_words"))
-    # Several masks hit the same alignment; it is verified once.
-    aligned = reduce(DataFrame.unionByName, parts).groupBy(id_col, "text_hash", "item", "first_word").agg(
-        F.first("here").alias("here"), F.first("there").alias("there"))
-    equal = aligned.withColumn("equal", F.zip_with("here", "there", lambda a, b: (a == b).cast("int"))).where(
-        F.exists(F.sequence(F.lit(1), F.greatest(F.size("equal") - WINDOW + 1, F.lit(1))), lambda i: F.aggregate(
-            F.slice("equal", i, WINDOW), F.lit(0), lambda total, one: total + one) >= MIN_EQUAL))
+    equal = pairs.select("hit.id", "hit.text_hash", "item", start, F.zip_with(
+        F.slice("words", start + low + 1, length), F.slice("item_words", low + 1, length), lambda a, b: (a == b).cast("int")).alias("equal"))
+    equal = equal.where(F.exists(F.sequence(F.lit(1), F.greatest(F.size("equal") - WINDOW + 1, F.lit(1))), lambda i: F.aggregate(
+        F.slice("equal", i, WINDOW), F.lit(0), lambda total, one: total + one) >= MIN_EQUAL))
     equal = equal.withColumn("equal_words", F.aggregate("equal", F.lit(0), lambda total, one: total + one))
-    best = F.max(F.struct("equal_words", (-F.col("first_word")).alias("before")))
-    return equal.groupBy(id_col, "text_hash", "item").agg(best.alias("best")).select(
-        id_col, "text_hash", "item", (-F.col("best.before")).alias("first_word"), "best.equal_words")
+    best = F.max(F.struct("equal_words", (-start).alias("before")))
+    return equal.groupBy("id", "text_hash", "item").agg(best.alias("best")).select(
+        F.col("id").alias(id_col), "text_hash", "item", (-F.col("best.before")).alias("first_word"), "best.equal_words")
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that overlap with no benchmark text, all columns and repeated rows kept."""
-    found = find_overlaps(docs, benchmark, id_col, text_col).select(
-        F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(found, (F.xxhash64(docs[text_col]) == F.col("_hash")) & docs[id_col].eqNullSafe(F.col("_id")), "left_anti")
+    found = stored(find_overlaps(docs, benchmark, id_col, text_col).select(F.col(id_col).alias("id"), F.col("text_hash").alias("hash")).distinct())
+    # Few documents are found as a rule; then no text is shuffled.
+    found = broadcast_if_small(found, BLOCK_ROWS).alias("found")
+    rows = docs.alias("docs")
+    return rows.join(found, (F.xxhash64(F.col(f"docs.{text_col}")) == F.col("found.hash"))
+                     & F.col(f"docs.{id_col}").eqNullSafe(F.col("found.id")), "left_anti")

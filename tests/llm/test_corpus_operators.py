@@ -229,3 +229,52 @@ def test_models_without_labels(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).where("predicted = 1").count() == 0
     assert byte_network.score_quality(docs, byte_network.fit_quality(docs, labels)).count() == len(ODD)
+
+
+def plain_overlap(text: str | None, item: str | None) -> bool:
+    """Whether some alignment has 12 words in a row of which 9 agree."""
+    here, there = (re.findall(r"[^\W_]+", (t or "").lower()) for t in (text, item))
+    for start in range(-len(there) + 1, len(here)):
+        low = max(-start, 0)
+        same = [here[start + i] == there[i] for i in range(low, min(len(there), len(here) - start))]
+        if any(sum(same[i:i + 12]) >= 9 for i in range(max(len(same) - 11, 1))):
+            return True
+    return False
+
+
+def test_decontamination_equals_comparing_all_alignments(spark):
+    draw, items, rows = np.random.default_rng(8), [prose(70 + k, 30).split() for k in range(6)], []
+    for k in range(120):
+        words, item = prose(200 + k, 40).split(), list(items[k % 6])
+        for at in draw.choice(30, draw.integers(0, 16), replace=False):
+            item[at] = "other"
+        low = draw.integers(0, 18)
+        rows.append((1000 + k, " ".join(words[:k % 9] + item[low:low + draw.integers(9, 30)] + words[9:])))
+    benchmark = [(k, " ".join(item)) for k, item in enumerate(items)] + [(10, None), (11, "")]
+    found = decontamination.find_overlaps(frame(spark, [*rows, (1, None)]), spark.createDataFrame(benchmark, "item_id long, text string"))
+    want = {(number, item) for number, text in rows for item, other in benchmark if plain_overlap(text, other)}
+    assert 30 < len(want) < 110 and {(r.doc_id, r.item) for r in found.collect()} == want
+
+
+def test_a_long_benchmark_text(spark):
+    book = prose(90, 100_000)
+    words = book.split()
+    docs = frame(spark, [(1, " ".join(words[70_000:70_050])), (2, prose(91, 500)), (3, book)])
+    benchmark = spark.createDataFrame([(7, book)], "item_id long, text string")
+    found = {(r.doc_id, r.first_word, r.equal_words) for r in decontamination.find_overlaps(docs, benchmark).collect()}
+    assert found == {(1, -70_000, 50), (3, 0, 100_000)}
+
+
+def test_personal_data_in_texts_full_of_numbers(spark):
+    numbers, mails = " . ".join(map(str, range(100_000))), " ".join(f"u{k}@mail.example" for k in range(5000))  # made-up addresses
+    docs = frame(spark, [(1, numbers), (2, mails)])
+    found = {r.doc_id: r for r in personal_data.find_personal_data(docs, personal_data.fit_spans(docs)).collect()}
+    assert not found[1].base_card and [mails[s.start:s.end] for s in found[2].base_email] == mails.split()
+
+
+def test_quality_of_a_text_does_not_depend_on_others(spark):
+    texts = [prose(k, 3 + 17 * (k % 9)).encode()[:128 * (k % 5) or None] for k in range(90)]
+    network = byte_network.fit(texts, [k % 2 for k in range(90)], epochs=2)
+    scores = byte_network.probabilities(network, texts)
+    assert (scores[::-1] == byte_network.probabilities(network, texts[::-1])).all()
+    assert scores.tolist() == [byte_network.probabilities(network, [text])[0] for text in texts]
