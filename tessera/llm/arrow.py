@@ -31,6 +31,11 @@ def prepare_workers(spark: SparkSession) -> None:
         environment["PYTHONPATH"] = os.pathsep.join([folder, *filter(None, known)])
 
 
+def packed(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """All columns in one struct, ``row``, beside the ``text``, so that no name can clash with new columns."""
+    return docs.select(F.struct(*(docs[f"`{name}`"] for name in docs.columns)).alias("row"), docs[text_col].alias("text"))
+
+
 def map_texts(docs: DataFrame, work: Callable[[list[bytes | None]], dict], schema: str | StructType,
               id_col: str = "doc_id", text_col: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
     """One output row per document: its id, the ``carry`` columns and what ``work`` returns.

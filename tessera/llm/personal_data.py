@@ -18,6 +18,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.arrow import packed
+
 KINDS = ("email", "ip", "card", "phone")
 
 # Strict patterns. A run of matching characters is entered at its start only, which keeps the
@@ -260,20 +262,20 @@ def find_personal_data(docs: DataFrame, model: SpanModel, id_col: str = "doc_id"
 def mask_personal_data(docs: DataFrame, model: SpanModel, text_col: str = "text") -> DataFrame:
     """The documents with each span replaced by its kind in angle brackets; other columns stay.
 
-    Of spans that overlap, the first keeps its mark and the rest of the others is removed.
+    Of spans that overlap, the first keeps its mark and the rest of the others is removed. A NULL text stays NULL.
     """
-    carry = tuple(docs.columns)
-    keyed = docs.withColumn("_row", F.lit(0))
-    found = find_personal_data(keyed, model, "_row", text_col, carry)
+    found = find_personal_data(packed(docs, text_col), model, "row", "text")
     marks = F.array_sort(F.concat(*(F.transform(f"all_{kind}", labelled(kind)) for kind in KINDS)))
+    found = found.select("row", marks.alias("marks"))
+    text = F.col("row")[text_col]
 
     def step(state: Column, span: Column) -> Column:
-        between = F.substring(F.col(text_col), state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+        between = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
         mark = F.when(span["start"] >= state["at"], span["mark"]).otherwise("")
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["text"], between, mark).alias("text"))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.array_append(state["parts"], F.concat(between, mark)).alias("parts"))
 
-    masked = F.aggregate("_marks", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step, lambda state: F.concat(
-        state["text"], F.substring(F.col(text_col), state["at"] + 1, F.length(text_col))))
-    found = found.withColumn("_marks", marks)
-    return found.select(*(F.when(F.size("_marks") > 0, masked).otherwise(F.col(c)).alias(c) if c == text_col else F.col(c)
-                          for c in carry))
+    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    masked = F.aggregate("marks", none, step, lambda state: F.concat(
+        F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text))))
+    return found.select(*(F.when(F.size("marks") > 0, masked).otherwise(text).alias(c) if c == text_col else F.col("row")[c].alias(c)
+                          for c in docs.columns))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.arrow import map_texts, prepare_workers
+from tessera.llm.arrow import map_texts, packed, prepare_workers
 from tessera.llm.components import components, stored
 from tessera.llm.native import BLOCK_ROWS
 from tessera.llm.words import grouped, mix, split_words
@@ -238,13 +238,16 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def keep_one_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without near duplicates and, of each class, the one with the smallest id."""
+    """The documents without near duplicates and, of each class, the one with the smallest id.
+
+    NULL and empty texts are copies of each other, so one of them stays; a NULL id counts as the largest.
+    """
     _, classes = _classes(docs, id_col, text_col)
-    repeated = stored(classes.where("class_size > 1").select(F.col("node").alias("_node"), F.col("component").alias("_group")))
+    repeated = stored(classes.where("class_size > 1").select(F.col("node").alias("_node"), F.col("component").alias("group")))
     if repeated.count() <= BLOCK_ROWS:
         repeated = F.broadcast(repeated)
-    marked = map_texts(docs, _node, "_node binary", docs.columns[0], text_col, tuple(docs.columns[1:])).join(repeated, "_node", "left")
-    row = F.struct(*(F.col(c) for c in docs.columns))
-    chosen = marked.where("_group is not null").groupBy("_group").agg(
-        F.min_by(row, F.struct(F.col(id_col).isNull(), F.col(id_col), F.xxhash64(text_col))).alias("_row")).select("_row.*")
-    return marked.where("_group is null").select(*docs.columns).unionByName(chosen)
+    marked = map_texts(packed(docs, text_col), _node, "_node binary", "row", "text").join(repeated, "_node", "left")
+    own_id = F.col("row")[id_col]
+    chosen = marked.where("group is not null").groupBy("group").agg(
+        F.min_by("row", F.struct(own_id.isNull(), own_id, F.xxhash64(F.col("row")[text_col]))).alias("row"))
+    return marked.where("group is null").select("row.*").union(chosen.select("row.*"))
