@@ -7,8 +7,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import BinaryType, StringType, StructType
 
 # Rows handed to a function at once; long texts make a batch larger, never shorter texts.
 SLICE_ROWS = 2000
@@ -31,9 +30,9 @@ def prepare_workers(spark: SparkSession) -> None:
         environment["PYTHONPATH"] = os.pathsep.join([folder, *filter(None, known)])
 
 
-def packed(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """All columns in one struct, ``row``, beside the ``text``, so that no name can clash with new columns."""
-    return docs.select(F.struct(*(docs[f"`{name}`"] for name in docs.columns)).alias("row"), docs[text_col].alias("text"))
+def numbered(docs: DataFrame, *named: str) -> tuple[DataFrame, list[str]]:
+    """The rows under the names c0, c1 and so on, which no new column takes, and those of ``named`` columns."""
+    return docs.toDF(*(f"c{i}" for i in range(len(docs.columns)))), [f"c{docs.columns.index(name)}" for name in named]
 
 
 def map_texts(docs: DataFrame, work: Callable[[list[bytes | None]], dict], schema: str | StructType,
@@ -44,18 +43,22 @@ def map_texts(docs: DataFrame, work: Callable[[list[bytes | None]], dict], schem
     column of equal length for each name in ``schema``. No other column is read.
     """
     prepare_workers(docs.sparkSession)
-    text = docs[text_col] if isinstance(docs.schema[text_col].dataType, BinaryType) else docs[text_col].cast("string")
-    source = docs.select(text.alias("_text"), F.col(id_col), *carry)
-    out = StructType(source.schema.fields[1:])
+    kept = [id_col, *carry]
+    own = docs.schema[text_col].dataType
+    # Texts that are carried along anyway are sent once.
+    at = kept.index(text_col) if text_col in kept and isinstance(own, (StringType, BinaryType)) else len(kept)
+    text = docs[text_col] if isinstance(own, BinaryType) else docs[text_col].cast("string")
+    source = docs.select(*kept, *([text.alias("_text")] if at == len(kept) else []))
+    out = StructType(source.schema.fields[:len(kept)])
     for field in (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields:
         out.add(field)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(at, SLICE_ROWS)
-                found = work(part.column(0).cast(pa.binary()).to_pylist())
-                columns = [*part.columns[1:], *(pa.array(found[name]) for name in out.names[part.num_columns - 1:])]
+            for low in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(low, SLICE_ROWS)
+                found = work(part.column(at).cast(pa.binary()).to_pylist())
+                columns = [*part.columns[:len(kept)], *(pa.array(found[name]) for name in out.names[len(kept):])]
                 yield pa.RecordBatch.from_arrays(columns, names=out.names)
 
     return source.mapInArrow(run, out)

@@ -18,8 +18,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.arrow import packed
-
 KINDS = ("email", "ip", "card", "phone")
 
 # Strict patterns. A run of matching characters is entered at its start only, which keeps the
@@ -264,7 +262,9 @@ def mask_personal_data(docs: DataFrame, model: SpanModel, text_col: str = "text"
 
     Of spans that overlap, the first keeps its mark and the rest of the others is removed. A NULL text stays NULL.
     """
-    found = find_personal_data(packed(docs, text_col), model, "row", "text")
+    # In one struct, no column's name can clash with those of the spans.
+    rows = docs.select(F.struct(*(docs[f"`{name}`"] for name in docs.columns)).alias("row"), docs[text_col].alias("text"))
+    found = find_personal_data(rows, model, "row", "text")
     marks = F.array_sort(F.concat(*(F.transform(f"all_{kind}", labelled(kind)) for kind in KINDS)))
     found = found.select("row", marks.alias("marks"))
     text = F.col("row")[text_col]

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.arrow import map_texts, packed, prepare_workers
+from tessera.llm.arrow import map_texts, numbered, prepare_workers
 from tessera.llm.components import components, stored
 from tessera.llm.native import BLOCK_ROWS
 from tessera.llm.words import grouped, mix, split_words
@@ -246,8 +246,8 @@ def keep_one_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: st
     repeated = stored(classes.where("class_size > 1").select(F.col("node").alias("_node"), F.col("component").alias("group")))
     if repeated.count() <= BLOCK_ROWS:
         repeated = F.broadcast(repeated)
-    marked = map_texts(packed(docs, text_col), _node, "_node binary", "row", "text").join(repeated, "_node", "left")
-    own_id = F.col("row")[id_col]
-    chosen = marked.where("group is not null").groupBy("group").agg(
-        F.min_by("row", F.struct(own_id.isNull(), own_id, F.xxhash64(F.col("row")[text_col]))).alias("row"))
-    return marked.where("group is null").select("row.*").union(chosen.select("row.*"))
+    rows, (own_id, text) = numbered(docs, id_col, text_col)
+    marked = map_texts(rows, _node, "_node binary", "c0", text, tuple(rows.columns[1:])).join(repeated, "_node", "left")
+    first = F.struct(F.col(own_id).isNull(), own_id, F.xxhash64(text))
+    chosen = marked.where("group is not null").groupBy("group").agg(F.min_by(F.struct(*rows.columns), first).alias("row")).select("row.*")
+    return marked.where("group is null").select(*rows.columns).union(chosen).toDF(*docs.columns)

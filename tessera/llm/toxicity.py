@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.arrow import map_texts, packed
+from tessera.llm.arrow import map_texts, numbered
 from tessera.llm.training import held_out, labelled_sample
 from tessera.llm.words import BASE, BYTE_CODES, grouped, powers
 
@@ -131,5 +131,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 def keep_civil(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """The documents that score below ``THRESHOLD``, with all columns and repeated rows."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    scored = map_texts(packed(docs, text_col), lambda texts: {"toxicity": shared.value.scores(texts)}, "toxicity double", "row", "text")
-    return scored.where(F.col("toxicity") < THRESHOLD).select("row.*")
+    rows, (text,) = numbered(docs, text_col)
+    scored = map_texts(rows, lambda texts: {"toxicity": shared.value.scores(texts)}, "toxicity double", "c0", text, tuple(rows.columns[1:]))
+    return scored.where(F.col("toxicity") < THRESHOLD).drop("toxicity").toDF(*docs.columns)
