@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -25,6 +26,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 # Texts of one row: about as many bytes, whose blocks are coded side by side.
 RUN_BYTES = 8 << 20
+# Texts split into words at once; their arrays stay in a core's cache.
+GROUP_BYTES = 1 << 19
 # Encoded words that a process remembers.
 KNOWN_WORDS = 1_000_000
 
@@ -37,21 +40,22 @@ MARK = (BYTES > 32) & (BYTES < 127) & ~LETTER & ~DIGIT
 ENDING_MARK = MARK & (BYTES != 39)
 
 
-def plain_words(text: bytes) -> bytes:
-    """The text in lower case with a space between ASCII letters and marks, so that more words repeat.
+def plain_words(texts: list[bytes]) -> list[bytes]:
+    """The texts in lower case with a space between ASCII letters and marks, so that more words repeat.
 
     The tokenizer ignores case and parts letters from marks, so the ids stay the same. A capital
     before a non-ASCII byte stays: it may join an accent that the small letter joins differently.
     """
-    if len(text) < 2:
-        return text
-    buffer = np.frombuffer(text, np.uint8)
+    buffer = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
     now, after = buffer[:-1], buffer[1:]
     lower = buffer.copy()
     lower[:-1] += (CAPITAL[now] & (after < 128)).view(np.uint8) << 5
     letter = LETTER[buffer]
-    cut = letter[:-1] & MARK[after] | ENDING_MARK[now] & letter[1:]
-    return np.insert(lower, np.flatnonzero(cut) + 1, 32).tobytes()
+    cut = np.flatnonzero(letter[:-1] & MARK[after] | ENDING_MARK[now] & letter[1:]) + 1
+    plain = np.insert(lower, cut, 32).tobytes()
+    ends = np.cumsum([len(text) + 1 for text in texts])
+    ends += np.searchsorted(cut, ends)
+    return [plain[start:end - 1] for start, end in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
 
 class WordEncoder:
@@ -95,8 +99,8 @@ class WordEncoder:
             self.forget()
         groups = []
         unseen: dict[int, str] = {}
-        for _, run in grouped(texts, 1 << 22):
-            words = split_words([plain_words(text) for text in run])
+        for _, run in grouped(texts, GROUP_BYTES):
+            words = split_words(plain_words(run))
             hashes, first, place = np.unique(words.hash, return_index=True, return_inverse=True)
             groups.append((words, hashes, place))
             new = self.numbers(hashes) < 0
@@ -121,7 +125,10 @@ class WordEncoder:
         return np.concatenate(ids), np.concatenate(lengths)
 
 
-_encoders: dict[str, WordEncoder] = {}
+@lru_cache(maxsize=1)
+def encoder_of(definition: str) -> WordEncoder:
+    """The encoder of the tokenizer in use, which keeps its known words from task to task."""
+    return WordEncoder(definition)
 
 
 def read_tokenizer(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
@@ -144,13 +151,12 @@ def write_tokens(docs: DataFrame, path: str, definition: str, id_col: str = "doc
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        if "encoder" not in _encoders:
-            _encoders["encoder"] = WordEncoder(shared.value)
+        encoder = encoder_of(shared.value)
         part, number = TaskContext.get().partitionId(), 0
         for batch in batches:
             texts = batch.column(1).cast(pa.binary()).to_pylist()
             for first, texts_of_run in grouped(texts, RUN_BYTES):
-                ids, lengths = _encoders["encoder"].encode(texts_of_run)
+                ids, lengths = encoder.encode(texts_of_run)
                 blocks, checksums = range_coder.encode(ids)
                 columns = [part, number, batch.column(0).slice(first, len(lengths)).to_pylist(), lengths.tolist(), blocks, checksums]
                 types = [pa.int32(), pa.int32(), pa.list_(batch.column(0).type), pa.list_(pa.int32()), pa.list_(pa.binary()),
