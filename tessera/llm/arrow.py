@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StringType, StructType
 
-# Rows handed to a function at once; long texts make a batch larger, never shorter texts.
-SLICE_ROWS = 2000
+# Rows handed to a function at once. Their results, such as lists of token ids, take many times the text's size.
+SLICE_ROWS = 500
 # Bytes of an Arrow batch. Texts are long, and executor and worker each hold a batch of every task.
 BATCH_BYTES = 6 << 20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -60,5 +60,7 @@ def map_texts(docs: DataFrame, work: Callable[[list[bytes | None]], dict], schem
                 found = work(part.column(at).cast(pa.binary()).to_pylist())
                 columns = [*part.columns[:len(kept)], *(pa.array(found[name]) for name in out.names[len(kept):])]
                 yield pa.RecordBatch.from_arrays(columns, names=out.names)
+        # The next task of this worker may run other code, beside an executor that needs the memory.
+        pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, out)
