@@ -159,8 +159,8 @@ def coverage_history(territory: DataFrame) -> DataFrame:
     runs = months.withColumn("run", number - place).groupBy(*keys, "run").agg(
         F.min("ym").alias("valid_from"), F.max("ym").alias("last"), F.count("*").cast("int").alias("months"))
     latest = months.agg(F.max("ym").alias("latest"))
-    return runs.join(F.broadcast(latest)).select(
-        *keys, "valid_from", F.when(F.col("last") != F.col("latest"), F.col("last")).alias("valid_to"), "months")
+    return runs.join(F.broadcast(latest), F.col("last") == F.col("latest"), "left").select(
+        *keys, "valid_from", F.when(F.col("latest").isNull(), F.col("last")).alias("valid_to"), "months")
 
 
 # Copies of a repeated row that one row stands for while they are written out.
