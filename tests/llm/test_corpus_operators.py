@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 from corpus_rows import LONG, ODD, frame, prose
+from pyspark.sql import functions as F
 
 from tessera.llm import (
     byte_bpe,
@@ -21,6 +22,7 @@ from tessera.llm import (
     token_files,
     toxicity,
 )
+from tessera.llm.components import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -206,6 +208,26 @@ def test_variants_of_one_original_stay_one_class(spark, monkeypatch):
         found = similarity_join.similarity_classes(frame(spark, rows)).collect()
         assert {r.doc_id: r.n_links for r in found} == {n: len(own) for n, own in links.items()}
         assert {(r.class_id, r.class_size) for r in found} == {(200, len(rows))}
+        assert [r.doc_id for r in similarity_join.keep_one_of_each_class(frame(spark, rows)).collect()] == [200]
+
+
+def test_dense_groups_stay_apart_and_connect_by_neighbours(spark):
+    # Two groups of near copies with 60 % in common, so that their nodes share many branches.
+    common, rows = prose(24, 150).split(), []
+    for k in range(120):
+        own = common + prose(25 + k % 2, 50).split()
+        own[k] = f"new{k}"
+        rows.append((k, " ".join(own)))
+    docs = frame(spark, rows)
+    assert {(r.doc_id, r.class_id, r.class_size) for r in similarity_join.similarity_classes(docs).collect()} == {
+        (k, k % 2, 60) for k in range(120)}
+    assert {r.doc_id for r in similarity_join.keep_one_of_each_class(docs).collect()} == {0, 1}
+    nodes = similarity_join._classes(docs, "doc_id", "text", count_links=False)[0]
+    nodes = nodes.join(docs.select("doc_id", F.col("text").alias("_own")), "doc_id")
+    crowded = nodes.select(F.explode("keys").alias("key")).groupBy("key").count().where("count > 12")
+    labels = components(similarity_join._neighbours(nodes, crowded))
+    # Few comparisons connect nearly all; what is left needs shorter prefixes.
+    assert labels.groupBy("component").count().agg(F.max("count")).first()[0] > 40
 
 
 def test_classifiers_learn_on_held_out_texts(spark):
