@@ -21,14 +21,16 @@ def components(links: DataFrame) -> DataFrame:
     label which that node has by now; chains of any length need a logarithmic number of rounds.
     Only counts reach the driver.
     """
-    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct())
+    # Merge joins keep the rounds' tables off Spark's driver, which would collect them to broadcast them.
+    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct()).hint("merge")
     labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component"))
     changed = 1
     while changed:
-        near = both.join(labels.select(F.col("node").alias("b"), "component"), "b").groupBy(F.col("a").alias("node")).agg(
-            F.min("component").alias("near"))
-        lower = labels.join(near, "node").select("node", "component", F.least("component", "near").alias("low"))
-        ahead = labels.select(F.col("node").alias("low"), F.col("component").alias("ahead"))
+        near = both.join(labels.select(F.col("node").alias("b"), "component"), "b").select(
+            F.col("a").alias("node"), "component", F.lit(None).alias("own"))
+        lower = near.union(labels.select("node", "component", F.col("component").alias("own"))).groupBy("node").agg(
+            F.min("component").alias("low"), F.max("own").alias("component"))
+        ahead = labels.select(F.col("node").alias("low"), F.col("component").alias("ahead")).hint("merge")
         moved = stored(lower.join(ahead, "low", "left").select(
             "node", F.least("low", "ahead").alias("component"), (F.least("low", "ahead") != F.col("component")).alias("moved")))
         changed = moved.where("moved").limit(1).count()

@@ -137,7 +137,7 @@ def _neighbours(dense: DataFrame, crowded: DataFrame) -> DataFrame:
     neighbours is returned as links to its first node.
     """
     places = dense.select("node", "sketch", F.col("_own"), F.posexplode(F.slice("keys", 1, SORTED_TREES)).alias("tree", "key")).join(
-        _small(crowded.select("key")), "key")
+        crowded.select("key"), "key")
     # The values below a tree's prefix are those of the next trees.
     deeper = F.expr(f"substring(sketch, {ROWS} * (tree + 1) + 1, {2 * ROWS})")
     order = ["key", "deeper", "node"]
@@ -167,7 +167,7 @@ def compare_blocks(table: pa.Table, within: bool) -> pa.Table:
     ``within`` counts the links of nodes of one component: a row (``a``, NULL, ``linked``) for each
     node with links, where ``linked`` is the number of documents at their other ends. Otherwise only
     nodes of different components are compared, each two components until a link joins them: rows
-    (``a``, ``b``, NULL).
+    (``a``, ``b``, NULL) of two components.
     """
     low, high, key = (table.column(name)[0].as_py() for name in ("low", "high", "key"))
     part, copies = (table.column(name).to_numpy() for name in ("part", "copies"))
@@ -177,7 +177,8 @@ def compare_blocks(table: pa.Table, within: bool) -> pa.Table:
     sizes = np.array([len(own) for own in sets])
     codes = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum(sizes)[:-1])
     marks = np.zeros(sizes.sum(), np.int32)
-    group = np.unique(np.array(table.column("component").to_pylist(), object), return_inverse=True)[1]
+    names = table.column("component").to_pylist()
+    group = np.unique(np.array(names, object), return_inverse=True)[1]
     linked, edges = np.zeros(len(nodes), np.int64), []
     for x in np.flatnonzero(part == low):
         others = np.flatnonzero((part == high) & ((group == group[x]) == within))
@@ -195,7 +196,7 @@ def compare_blocks(table: pa.Table, within: bool) -> pa.Table:
             linked[others] += copies[x]
         else:
             joined, at = np.unique(group[others], return_index=True)
-            edges += [(nodes[x], nodes[y]) for y in others[at]]
+            edges += [(names[x], names[y]) for y in others[at]]
             group[np.isin(group, joined)] = group[x]
     ends = np.flatnonzero(linked)
     return pa.table({"a": pa.array([nodes[x] for x in ends] + [a for a, _ in edges], pa.binary()),
@@ -215,8 +216,7 @@ def _crowded_links(dense: DataFrame, crowded: DataFrame, labels: DataFrame, with
     repeated only for each block of the others, so a branch that is nearly connected costs little.
     """
     known = dense.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    keys = _small(crowded.select("key"))
-    own = known.select("component", "n_bytes", F.explode("keys").alias("key")).join(keys, "key").groupBy("key", "component").agg(
+    own = known.select("component", "n_bytes", F.explode("keys").alias("key")).join(crowded.select("key"), "key").groupBy("key", "component").agg(
         F.count("*").alias("size"), F.sum("n_bytes").alias("bytes"))
     if within:
         cells = own.where("size > 1").select("key", "component", F.lit(0).alias("mains"), _block_count("size", "bytes").alias("rest"))
@@ -273,7 +273,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, text_col: str) -> DataFrame:
 
 def _dense(docs: DataFrame, nodes: DataFrame, crowded: DataFrame, text_col: str) -> DataFrame:
     """The nodes of the crowded branches with their texts."""
-    own = nodes.select("node", F.explode("keys").alias("key")).join(_small(crowded), "key").select(F.col("node").alias("_node")).distinct()
+    own = nodes.select("node", F.explode("keys").alias("key")).join(crowded, "key").select(F.col("node").alias("_node")).distinct()
     return stored(nodes.join(_texts(docs, stored(own), text_col).withColumnRenamed("_node", "node"), "node").select(
         "node", "keys", "sketch", "copies", "n_bytes", "_own"))
 
@@ -286,15 +286,15 @@ def _classes(docs: DataFrame, id_col: str, text_col: str, count_links: bool) ->
     nodes = stored(nodes)
     branches = _branches(nodes)
     pairs = stored(_verified(docs, stored(_small_pairs(nodes, branches)), text_col))
-    crowded = branches.where(F.col("size") > SMALL_BRANCH)
+    crowded = _small(branches.where(F.col("size") > SMALL_BRANCH))
     dense = _dense(docs, nodes, crowded, text_col)
-    links = pairs.union(stored(_neighbours(dense, crowded)))
-    labels = components(links)
-    joins = stored(_crowded_links(dense, crowded, labels, within=False)).select("a", "b")
-    if joins.limit(1).count():
-        labels = components(links.union(joins))
+    labels = components(pairs.union(_neighbours(dense, crowded)))
+    joined = components(_crowded_links(dense, crowded, labels, within=False).select("a", "b")).select(
+        F.col("node").alias("component"), F.col("component").alias("whole"))
     known = nodes.select("node", "copies", "first_id").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    known = known.join(joined, "component", "left").withColumn("component", F.coalesce("whole", "component")).drop("whole")
     firsts = known.groupBy("component").agg(F.min("first_id").alias("class_id"), F.sum("copies").alias("class_size"))
+    labels = known.select("node", "component")
     found = known.join(firsts, "component").select("node", "component", "class_id", "class_size", "copies")
     if not count_links:
         return members, found.drop("copies")
