@@ -17,9 +17,10 @@ def stored(df: DataFrame) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for all nodes of the links ``a`` - ``b``.
 
-    Each round, every node takes the smallest label among itself and its neighbours, and then the
-    label which that node has by now; chains of any length need a logarithmic number of rounds.
-    Only counts reach the driver.
+    Each round, every node takes the smallest label among itself and its neighbours and passes it
+    to the node that is its label so far, so that whole groups move at once. Then it takes the label
+    which its new label has by now. Long chains need few rounds, and so little of Spark's driver,
+    which keeps notes of every task. Only counts reach it.
     """
     # Merge joins keep the rounds' tables off Spark's driver, which would collect them to broadcast them.
     both = stored(links.select("a", "b").union(links.select("b", "a")).distinct()).hint("merge")
@@ -30,9 +31,13 @@ def components(links: DataFrame) -> DataFrame:
             F.col("a").alias("node"), "component", F.lit(None).alias("own"))
         lower = near.union(labels.select("node", "component", F.col("component").alias("own"))).groupBy("node").agg(
             F.min("component").alias("low"), F.max("own").alias("component"))
-        ahead = labels.select(F.col("node").alias("low"), F.col("component").alias("ahead")).hint("merge")
-        moved = stored(lower.join(ahead, "low", "left").select(
-            "node", F.least("low", "ahead").alias("component"), (F.least("low", "ahead") != F.col("component")).alias("moved")))
+        told = lower.select(F.explode(F.array(
+            F.struct("node", "low", "component"),
+            F.struct(F.col("component").alias("node"), "low", F.lit(None).cast(labels.schema["component"].dataType).alias("component")),
+        )).alias("told")).select("told.*").groupBy("node").agg(F.min("low").alias("low"), F.max("component").alias("component"))
+        ahead = told.select(F.col("node").alias("low"), F.col("low").alias("ahead")).hint("merge")
+        moved = stored(told.join(ahead, "low").select(
+            "node", F.col("ahead").alias("component"), (F.col("ahead") != F.col("component")).alias("moved")))
         changed = moved.where("moved").limit(1).count()
         labels = moved.select("node", "component")
     return labels

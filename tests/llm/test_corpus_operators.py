@@ -2,6 +2,7 @@
 
 import collections
 import itertools
+import random
 import re
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera.llm import (
     byte_bpe,
     byte_network,
+    components as component_search,
     decontamination,
     licenses,
     personal_data,
@@ -230,6 +232,18 @@ def test_dense_groups_stay_apart_and_connect_by_neighbours(spark):
     assert labels.groupBy("component").count().agg(F.max("count")).first()[0] > 40
 
 
+def test_components_of_long_chains_take_few_rounds(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(component_search, "stored", lambda df: kept.append(df.localCheckpoint()) or kept[-1])
+    names = random.Random(5).sample(range(1000), 400)
+    chains = [names[:300], names[300:]]
+    links = spark.createDataFrame([pair for chain in chains for pair in itertools.pairwise(chain)], "a long, b long")
+    found = {(r.node, r.component) for r in components(links.coalesce(1)).collect()}
+    assert found == {(name, min(chain)) for chain in chains for name in chain}
+    # The links are kept once, the labels once a round.
+    assert len(kept) <= 12, len(kept)
+
+
 def test_classifiers_learn_on_held_out_texts(spark):
     def text(k: int) -> str:
         return prose(100 + k, 60) + (" vilebrute" if k % 3 == 0 else "") + (" @@## &&" * 12 if k % 4 == 0 else "") + prose(900 + k, 40)
