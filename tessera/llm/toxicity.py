@@ -25,6 +25,9 @@ MIN_TEXTS = 3
 MIN_RATIO = 2.0
 SMOOTHING = 0.5
 THRESHOLD = 0.3
+# Fitting holds the n-grams of about so many texts, or bytes of text, at once.
+FIT_TEXTS = 100
+GROUP_BYTES = 1 << 18
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -53,7 +56,7 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 def present(texts: list[bytes | None], number: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct pairs of a text's index and a feature in it; without ``number``, all buckets count."""
     found = [np.zeros(0, np.int64)]
-    for first, run in grouped(texts):
+    for first, run in grouped(texts, GROUP_BYTES):
         buffer = np.frombuffer(b" " + b" ".join(run) + b" ", np.uint8)
         ends = np.cumsum([len(text) + 1 for text in run])
         sums = np.zeros(len(buffer) + 1, np.uint64)
@@ -88,8 +91,8 @@ def fit(texts: list[bytes], labels: list[int], steps: int = 150) -> ToxicityMode
     if not 0 < size < len(label):
         return ToxicityModel(number, np.zeros(1), 10.0 * (2 * float(size > 0) - 1))
     toxic, other = np.zeros(1 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS)
-    for at in range(0, len(texts), 500):
-        rows, buckets = present(texts[at:at + 500])
+    for at in range(0, len(texts), FIT_TEXTS):
+        rows, buckets = present(texts[at:at + FIT_TEXTS])
         ones = label[at + rows]
         toxic += np.bincount(buckets, ones, len(toxic))
         other += np.bincount(buckets, 1 - ones, len(other))
@@ -101,11 +104,18 @@ def fit(texts: list[bytes], labels: list[int], steps: int = 150) -> ToxicityMode
     chosen = chosen[gain[chosen] > 0]
     number[chosen] = np.arange(1, len(chosen) + 1)
     scale = np.concatenate([[0.0], ratio[chosen]])
-    rows, features = present(texts, number)
+    parts = []
+    for at in range(0, len(texts), FIT_TEXTS):
+        rows, features = present(texts[at:at + FIT_TEXTS], number)
+        parts.append((slice(at, at + FIT_TEXTS), rows.astype(np.uint16), features.astype(np.uint16)))
     weight, bias, first, second = np.zeros(len(scale)), np.log(size / (len(label) - size)), 0.0, 0.0
+    wrong = np.zeros(len(label))
     for step in range(1, steps + 1):
-        wrong = sigmoid(bias + np.bincount(rows, (weight * scale)[features], len(label))) - label
-        gradient = np.append(scale * np.bincount(features, wrong[rows], len(scale)) + 0.05 * weight, wrong.sum()) / len(label)
+        scaled, slope = weight * scale, np.zeros(len(scale))
+        for own, rows, features in parts:
+            wrong[own] = sigmoid(bias + np.bincount(rows, scaled[features], len(label[own]))) - label[own]
+            np.add.at(slope, features.astype(np.intp), wrong[own][rows])
+        gradient = np.append(scale * slope + 0.05 * weight, wrong.sum()) / len(label)
         first, second = 0.9 * first + 0.1 * gradient, 0.99 * second + 0.01 * gradient ** 2
         move = 0.04 * first / (1 - 0.9 ** step) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-6)
         weight, bias = weight - move[:-1], bias - move[-1]

@@ -4,6 +4,7 @@ import collections
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -244,6 +245,15 @@ def test_components_of_long_chains_take_few_rounds(spark, monkeypatch):
     assert len(kept) <= 12, len(kept)
 
 
+def test_fitting_on_many_texts_needs_little_memory():
+    texts = [prose(k, 500).encode() for k in range(500)]
+    tracemalloc.start()
+    toxicity.fit(texts, [k % 2 for k in range(500)], steps=2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150 << 20, peak >> 20
+
+
 def test_classifiers_learn_on_held_out_texts(spark):
     def text(k: int) -> str:
         return prose(100 + k, 60) + (" vilebrute" if k % 3 == 0 else "") + (" @@## &&" * 12 if k % 4 == 0 else "") + prose(900 + k, 40)
