@@ -28,6 +28,8 @@ END_ID = 1
 RUN_BYTES = 8 << 20
 # Texts split into words at once; their arrays stay in a core's cache.
 GROUP_BYTES = 1 << 19
+# New words of letters that the tokenizer gets as one text.
+JOINED_WORDS = 2000
 # Encoded words that a process remembers.
 KNOWN_WORDS = 1_000_000
 
@@ -61,16 +63,22 @@ def plain_words(texts: list[bytes]) -> list[bytes]:
 class WordEncoder:
     """Encodes texts word by word; the tokenizer never joins what white space separates.
 
-    Distinct words go to the tokenizer once and their ids are reused.
+    Distinct words go to the tokenizer once and their ids are reused. Words of letters alone go there
+    many at a time, because the last id of each tells where it ends.
     """
 
     def __init__(self, definition: str) -> None:
         # Spark runs a task on each core; threads of the tokenizer's own would only contend.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer, self.bare = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        # Small ASCII letters need neither normalizing nor splitting.
+        self.bare.normalizer, self.bare.pre_tokenizer = normalizers.Sequence([]), pre_tokenizers.WhitespaceSplit()
+        vocabulary, suffix = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix
+        self.is_last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_last[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
         self.forget()
 
     def forget(self) -> None:
@@ -84,10 +92,31 @@ class WordEncoder:
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[at] == hashes, self.order[at], -1)
 
-    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint16)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in found])])
+    def learn(self, words: dict[int, str]) -> None:
+        """Encode and remember new words, given by their hashes."""
+        small, letters, others = {}, {}, {}
+        for key, word in words.items():
+            (others if not word.isalpha() else small if word.isascii() and word.islower() else letters)[key] = word
+        keys, ids, sizes = [], [], []
+        for tokenizer, some in ((self.bare, small), (self.tokenizer, letters)):
+            items = list(some.items())
+            for at in range(0, len(items), JOINED_WORDS):
+                run = items[at:at + JOINED_WORDS]
+                text = " ".join([word for _, word in run])
+                found = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint16)
+                last = np.flatnonzero(self.is_last[found])
+                if len(last) == len(run):
+                    keys += [key for key, _ in run]
+                    ids.append(found)
+                    sizes.append(np.diff(last, prepend=-1))
+                else:  # normalizing split a word, as it does with a dotted capital I
+                    others.update(run)
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(list(others.values()), add_special_tokens=False)]
+        ids.append(np.fromiter(chain.from_iterable(found), np.uint16))
+        sizes.append(np.array([len(each) for each in found], np.int64))
+        hashes = np.array([*keys, *others], np.uint64)
+        self.ids = np.concatenate([self.ids, *ids])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))])
         self.hashes = np.concatenate([self.hashes, hashes])
         self.order = np.concatenate([self.order, np.arange(len(self.ends) - 1 - len(hashes), len(self.ends) - 1)])
         order = np.argsort(self.hashes, kind="stable")
@@ -108,7 +137,7 @@ class WordEncoder:
                 if key not in unseen:
                     unseen[key] = words.buffer[words.start[at]:words.end[at]].tobytes().decode("utf-8", "replace")
         if unseen:
-            self.learn(np.fromiter(unseen, np.uint64, len(unseen)), list(unseen.values()))
+            self.learn(unseen)
         ids, lengths = [], []
         for words, hashes, place in groups:
             number = self.numbers(hashes)[place]

@@ -5,6 +5,7 @@ import itertools
 import random
 import re
 import tracemalloc
+import zlib
 
 import numpy as np
 import pytest
@@ -70,6 +71,23 @@ def test_range_coder_round_trip_and_damage():
         range_coder.decode([blocks[0][:-8] + b"damaged!", *blocks[1:]], [c ^ 1 for c in checksums], len(ids))
 
 
+def test_coded_blocks_keep_their_format():
+    step = np.arange(5000)
+    ids = step ** 2 % 1009 * (step % 7)
+    blocks, _ = range_coder.encode(ids)
+    assert ([len(block) for block in blocks], zlib.crc32(b"".join(blocks))) == ([2840, 2856, 1388], 751922618)
+
+
+def test_words_encoded_together_get_the_ids_of_whole_texts():
+    encoder = token_files.WordEncoder(token_files.read_tokenizer())
+    texts = ["the quick brown fox", "İstanbul Größe ΣΑΣ naïve ǅ ﬁn", "x1y it's Straße, 日本語 テスト ไทย", "K\u0301 e\u0301te \u0301a ªº ⅷ", "", "zz " * 9]
+    for some in (texts, texts[:1], texts[2:], [*texts, "neue Wörter"]):
+        ids, lengths = encoder.encode([text.encode() for text in some])
+        whole = [[*encoder.tokenizer.encode(text, add_special_tokens=False).ids, token_files.END_ID] for text in some]
+        assert ids.tolist() == [number for each in whole for number in each]
+        assert lengths.tolist() == [len(each) for each in whole]
+
+
 def test_token_files_hold_all_documents_in_order(spark, scratch):
     definition = token_files.read_tokenizer()
     for name, docs in zip(("odd", "none"), both(spark)):
